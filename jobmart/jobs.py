@@ -412,3 +412,60 @@ def ingest_day_pages(spark: SparkSession, data_dir: str, day: dt.date | None = N
     todo = unloaded_files(files, raw.filter(F.col("run_date") == F.lit(day)))
     now = now or dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
     return raw_rows(todo, raw, day, now)
+
+
+# ------------------------------------------------- estimates and sampling
+def approx_distinct_postings_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct postings per run date (HLL sketch)."""
+    from jobmart.operators.sketches import approx_distinct_postings_per_day as estimate
+
+    return estimate(_raw(spark, data_dir))
+
+
+def approx_description_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median, p90 and p99 description length per experience level."""
+    from jobmart.operators.sketches import approx_description_length_quantiles as estimate
+
+    return estimate(activity.first_listing_descriptions(_listing_grain(spark, data_dir, keep_payload=True)))
+
+
+def heavy_hitter_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies holding at least 2% of a month's listings."""
+    from jobmart.operators.sketches import heavy_hitter_companies as heavy
+
+    return heavy(_listing_grain(spark, data_dir))
+
+
+def sample_postings_per_company(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame:
+    """A seeded uniform sample of up to five postings per company."""
+    from jobmart.operators.sketches import sample_postings_per_company as sample
+
+    return sample(_listing_grain(spark, data_dir), seed=seed)
+
+
+# --------------------------------------------------- duplicates and aliases
+def near_duplicate_posting_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of postings with nearly the same description."""
+    from jobmart.operators.similarity import first_descriptions, near_duplicate_pairs
+
+    return near_duplicate_pairs(first_descriptions(_raw(spark, data_dir)))
+
+
+def duplicate_posting_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of postings joined by chains of near-duplicate descriptions."""
+    from jobmart.operators.similarity import duplicate_clusters, first_descriptions
+
+    return duplicate_clusters(first_descriptions(_raw(spark, data_dir)))
+
+
+def company_alias_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company spellings linked by case or by a shared posting."""
+    from jobmart.operators.aliases import company_alias_components as aliases
+    from jobmart.functions.text import strip_ws
+
+    raw = _raw(spark, data_dir)
+    named = raw.select(
+        "job_id",
+        strip_ws(F.from_json("payload", "company_name string").getField("company_name")).alias("spelling"),
+    )
+    return aliases(named)
