@@ -469,3 +469,46 @@ def company_alias_components(spark: SparkSession, data_dir: str) -> DataFrame:
         strip_ws(F.from_json("payload", "company_name string").getField("company_name")).alias("spelling"),
     )
     return aliases(named)
+
+
+# ------------------------------------------------------ models and insights
+def _titled_descriptions(spark, data_dir):
+    listings = _listing_grain(spark, data_dir, keep_payload=True)
+    first = activity.first_listing_descriptions(listings)
+    titles = listings.select("job_id", "title", "raw_id")
+    from jobmart.operators.listings import first_row_per
+
+    titled = first_row_per(titles, ["job_id"]).drop("raw_id")
+    return first.join(titled, "job_id").select("job_id", "title", F.lower("description").alias("text"))
+
+
+def seniority_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seniority predicted from the description for postings whose title states none."""
+    from jobmart.operators.modeling import labelled_descriptions, predict_seniority, train_seniority_model
+
+    labelled = materialize(labelled_descriptions(_titled_descriptions(spark, data_dir)))
+    model, _ = train_seniority_model(labelled)
+    return predict_seniority(model, labelled)
+
+
+def title_role_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job titles grouped into role families across languages and suffixes."""
+    from jobmart.operators.modeling import title_role_families as families
+
+    return families(_listing_grain(spark, data_dir), _read(spark, data_dir, "dim_job_title"))
+
+
+def posting_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily new postings per city forecast for the two weeks after the last run date."""
+    from jobmart.operators.modeling import daily_new_postings, forecast_new_postings
+
+    daily = materialize(daily_new_postings(_listing_grain(spark, data_dir)))
+    last = daily.agg(F.max("day")).first()[0]
+    return forecast_new_postings(daily, last)
+
+
+def job_market_trend_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly biggest movers by role, city and seniority, as short written insights."""
+    from jobmart.operators.modeling import weekly_trend_insights
+
+    return weekly_trend_insights(_listing_grain(spark, data_dir))
