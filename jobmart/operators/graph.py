@@ -3,8 +3,8 @@
 Alternates the large-star and small-star steps of Kiveris et al., "Connected
 Components in MapReduce and Beyond" (SoCC 2014): each round needs only per-node
 minimum aggregates and joins, never a node's whole neighbour list, and the
-number of rounds is logarithmic in the graph size.  When no node is both a
-star centre and a leaf, every component is a star around its smallest node.
+number of rounds is logarithmic in the graph size.  Once every leaf hangs on one
+centre that is no leaf itself, each component is a star around its smallest node.
 Edges are checkpointed each round so lineage stays short and a lost executor
 recomputes one round only.
 """
@@ -41,18 +41,25 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(to_min.unionByName(self_link), "a", "b")
 
 
+def _all_stars(e: DataFrame) -> bool:
+    """True if every leaf hangs on one centre and no centre is a leaf itself."""
+    ends = e.select(F.col("v").alias("n"), F.lit(1).alias("leaf"), F.lit(0).alias("centre")).unionByName(
+        e.select(F.col("u").alias("n"), F.lit(0).alias("leaf"), F.lit(1).alias("centre"))
+    )
+    roles = ends.groupBy("n").agg(F.sum("leaf").alias("leaf"), F.max("centre").alias("centre"))
+    return roles.filter("leaf + centre > 1").isEmpty()
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """``(node, component)`` for every node of ``edges(src, dst)``; the component
     is its smallest node.  Node ids must be comparable (strings or numbers)."""
     e = materialize(_canonical(edges, "src", "dst"))
-    for _ in range(max_rounds):
+    rounds = 0
+    while not _all_stars(e):
+        if rounds == max_rounds:
+            raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
         e = materialize(_small_star(_large_star(e)))
-        centres = e.select(F.col("u").alias("n")).distinct()
-        leaves = e.select(F.col("v").alias("n")).distinct()
-        if centres.join(leaves, "n", "left_semi").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        rounds += 1
     stars = e.select(F.col("v").alias("node"), F.col("u").alias("component"))
     roots = e.select(F.col("u").alias("node"), F.col("u").alias("component")).distinct()
     return stars.unionByName(roots)

@@ -8,6 +8,7 @@ set it with :func:`ensure_checkpoint_dir` before using jobs that need it.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +32,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only when none is set."""
+    """Use the session's checkpoint folder; set ``fallback`` only when none is set.
+
+    Executors of a cluster don't see a folder of this machine, so there the
+    setting is required.
+    """
     current = checkpoint_dir(spark)
     if current:
         return current
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir()
 

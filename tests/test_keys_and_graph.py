@@ -45,3 +45,20 @@ def test_connected_components_match_union_find(spark):
     got = {r.node: r.component for r in connected_components(df).collect()}
     want = {n: c for n, c in _union_find([e for e in edges if e[0] != e[1]]).items()}
     assert got == want
+
+
+def test_connected_components_of_leaf_with_two_centres(spark):
+    edges = [(0, 3), (2, 6), (3, 4), (4, 6)]
+    got = connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()
+    assert sorted(map(tuple, got)) == [(n, 0) for n in (0, 2, 3, 4, 6)]
+
+
+def test_connected_components_of_many_small_graphs(spark):
+    rng = random.Random(11)
+    edges = []
+    for graph in range(2000):
+        size = rng.randint(2, 9)
+        edges += [(100 * graph + rng.randrange(size), 100 * graph + rng.randrange(size)) for _ in range(rng.randint(1, 10))]
+    got = connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()
+    assert len({r.node for r in got}) == len(got)
+    assert {r.node: r.component for r in got} == _union_find([e for e in edges if e[0] != e[1]])
