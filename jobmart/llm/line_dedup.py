@@ -47,23 +47,29 @@ def _text_key() -> Column:
     return F.xxhash64("text").alias("text_key")
 
 
+def _shingles(lines: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` and the ``hash`` of every shingle of ``line``."""
+    starts = f"sequence(1, greatest(octet_length(units) - {2 * SHINGLE - 1}, 1), 2)"
+    return (
+        lines.select(*keys, F.encode("line", "UTF-16BE").alias("units"))
+        .select(*keys, "units", F.explode(F.expr(starts)).alias("start"))
+        .select(*keys, F.expr(f"xxhash64(substring(units, start, {2 * SHINGLE}))").alias("hash"))
+    )
+
+
 def _signatures(lines: DataFrame) -> DataFrame:
     """``line_key, level`` and one smallest hash per mask.
 
-    Level n signs a line by every 2^n-th shingle hash.  Lines near a level's
+    A level is the bits that must be zero in a hash: with n bits, every 2^n-th
+    shingle signs the line.  Lines near a level's
     lower end are signed on the level below too, so similar lines share one.
     """
-    count = F.greatest(F.octet_length("units") / 2 - (SHINGLE - 1), F.lit(1))
+    count = F.greatest(F.length("line") - (SHINGLE - 1), F.lit(1))
     level = F.floor(F.log2(F.greatest(count / SAMPLED, F.lit(1.0)))).cast("int")
     levels = F.when((level > 0) & (count < 1.3 * SAMPLED * F.pow(F.lit(2.0), level)), F.array(level, level - 1)).otherwise(F.array(level))
-    starts = f"sequence(1, greatest(octet_length(units) - {2 * SHINGLE - 1}, 1), 2)"
-    shingles = (
-        lines.select("line_key", F.encode("line", "UTF-16BE").alias("units"))
-        .select("line_key", "units", F.explode(levels).alias("level"))
-        .select("line_key", "level", "units", F.explode(F.expr(starts)).alias("start"))
-        .select("line_key", "level", F.expr(f"xxhash64(substring(units, start, {2 * SHINGLE}))").alias("hash"))
-        .where("hash & (shiftleft(1L, level) - 1) = 0")
-    )
+    skipped = F.transform(levels, lambda n: F.call_function("shiftleft", F.lit(1).cast("long"), n) - 1)
+    shingles = _shingles(lines.select("line_key", "line", F.explode(skipped).alias("level")), "line_key", "level")
+    shingles = shingles.where("hash & level = 0")
     smallest = [F.min(F.col("hash").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(_MASKS)]
     return shingles.groupBy("line_key", "level").agg(*smallest)
 
@@ -92,22 +98,30 @@ def _candidates(signatures: DataFrame) -> DataFrame:
 def _links(candidates: DataFrame, lines: DataFrame) -> DataFrame:
     """Candidates ``src, dst`` whose exact similarity is high enough."""
     wanted = candidates.select(F.col("a").alias("line_key")).union(candidates.select("b")).distinct()
-    starts = f"sequence(1, greatest(octet_length(units) - {2 * SHINGLE - 1}, 1), 2)"
-    sets = (
+    texts = (
         lines.select("line_key", "line").join(wanted, "line_key").dropDuplicates(["line_key"])
         .select("line_key", F.encode("line", "UTF-16BE").alias("units"))
-        .select("line_key", F.expr(f"array_distinct(transform({starts}, i -> xxhash64(substring(units, i, {2 * SHINGLE}))))").alias("set"))
         .checkpoint()
     )
-    both = F.size(F.array_intersect("set", "other_set"))
+    # Binding both sets to one value keeps Spark from working them out for every use.
+    sets = F.array(F.struct(_shingle_set("a_units").alias("a"), _shingle_set("b_units").alias("b")))
+    counts = F.transform(sets, lambda s: F.struct(
+        F.size(F.array_intersect(s["a"], s["b"])).alias("both"), (F.size(s["a"]) + F.size(s["b"])).alias("sum")
+    ))
     return (
-        candidates.join(sets.withColumnRenamed("line_key", "a"), "a")
-        .join(sets.select(F.col("line_key").alias("b"), F.col("set").alias("other_set")), "b")
-        .where(both >= SIMILAR * (F.size("set") + F.size("other_set") - both))
+        candidates.join(texts.select(F.col("line_key").alias("a"), F.col("units").alias("a_units")), "a")
+        .join(texts.select(F.col("line_key").alias("b"), F.col("units").alias("b_units")), "b")
+        .select("a", "b", F.inline(counts))
+        .where(F.col("both") >= SIMILAR * (F.col("sum") - F.col("both")))
         .select(F.col("a").alias("src"), F.col("b").alias("dst"))
     )
 
 
+def _shingle_set(units: str) -> Column:
+    starts = f"sequence(1, greatest(octet_length({units}) - {2 * SHINGLE - 1}, 1), 2)"
+    return F.expr(f"array_distinct(transform({starts}, i -> xxhash64(substring({units}, i, {2 * SHINGLE}))))")
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """Documents without repeated lines: all columns of ``docs``, with ``text`` cut.
 
