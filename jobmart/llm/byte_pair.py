@@ -11,7 +11,6 @@ continues it, so the output lags behind the input by one token's length at most.
 from __future__ import annotations
 
 import codecs
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .arrow import map_rows
-from .merges import CACHE_ENTRIES, PIECES, MergeTable
+from .merges import CACHE_ENTRIES, MergeTable, pieces
 
 #: Ids are decoded in slices of this many, so memory stays bounded for long texts.
 DECODE_SLICE = 65_536
 
 #: The transducer starts afresh beyond this many arcs, which bounds its memory.
-MOST_ARCS = 250_000
+MOST_ARCS = 150_000
 
 
 class Transducer:
@@ -109,22 +108,33 @@ class _Encoded(dict):
 
 def encode_text(text: str | None, encoded: _Encoded) -> np.ndarray:
     """Token ids of a whole text; none for a missing or empty one."""
-    return np.frombuffer(b"".join(map(encoded.__getitem__, PIECES.findall(text or ""))), dtype=np.int32)
+    return np.frombuffer(b"".join(map(encoded.__getitem__, pieces(text or ""))), dtype=np.int32)
 
 
-def decode_ids(ids: Iterable[int], tokens: dict[int, bytes]) -> str:
+class Decoder:
     """Text of token ids, decoded slice by slice.
 
     The incremental decoder keeps the bytes of a character that a slice cuts
     through; bytes that are no UTF-8 become U+FFFD.
     """
-    decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
-    ids = np.asarray(ids)
-    parts = [
-        decoder.decode(b"".join(map(tokens.__getitem__, ids[i : i + DECODE_SLICE].tolist())))
-        for i in range(0, len(ids), DECODE_SLICE)
-    ]
-    return "".join(parts) + decoder.decode(b"", final=True)
+
+    def __init__(self, tokens: dict[int, bytes]):
+        listed = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.sizes = np.fromiter(map(len, listed), np.int64, len(listed))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(listed), np.uint8)
+
+    def text(self, ids: np.ndarray) -> str:
+        decoder = codecs.getincrementaldecoder("utf-8")(errors="replace")
+        parts = [decoder.decode(self._bytes(ids[i : i + DECODE_SLICE])) for i in range(0, len(ids), DECODE_SLICE)]
+        return "".join(parts) + decoder.decode(b"", final=True)
+
+    def _bytes(self, ids: np.ndarray) -> bytes:
+        sizes = self.sizes[ids]
+        ends = np.cumsum(sizes)
+        at = np.repeat(self.starts[ids] - ends + sizes, sizes)
+        at += np.arange(len(at))
+        return self.bytes[at].tobytes()
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -147,15 +157,14 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Texts of token ids: adds ``text`` to ``doc_id, ids``; no ids give an empty text."""
-    merges = encoded.sparkSession.sparkContext.broadcast(MergeTable.from_ranks(ranks_path))
+    decoder = encoded.sparkSession.sparkContext.broadcast(Decoder(MergeTable.from_ranks(ranks_path).tokens))
 
     def run(batches):
-        tokens = merges.value.tokens
         for batch in batches:
             ids = batch.column("ids")
             flat, ends = ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
             starts = np.concatenate(([0], ends[:-1])) if len(ends) else ends
-            texts = [decode_ids(flat[a:b], tokens) for a, b in zip(starts, ends)]
+            texts = [decoder.value.text(flat[a:b]) for a, b in zip(starts, ends)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), ids, pa.array(texts, pa.string())], names=["doc_id", "ids", "text"]
             )

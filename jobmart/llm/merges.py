@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from collections.abc import Callable
 from functools import cached_property
 from typing import TypeVar
@@ -25,8 +26,21 @@ PIECES = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 
+#: The same for texts of Latin letters, plain digits and common punctuation, on
+#: the faster engine; the two differ in numbers such as ½ only.
+_LATIN_PIECES = re.compile(
+    r""" ?[^\W\d_]+|'s|'t|'re|'ve|'m|'ll|'d| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+"""
+)
+_OTHER_THAN_LATIN = re.compile("[^\x00-\x1b\x20-\xb1\xb4-\xb8\xba\xbb\xbf-\u024f\u2010-\u203a]")
+
+
+def pieces(text: str) -> list[str]:
+    """The parts of a text that are encoded on their own."""
+    return (PIECES if _OTHER_THAN_LATIN.search(text) else _LATIN_PIECES).findall(text)
+
+
 #: Remembered answers are dropped beyond this many, which bounds a task's memory.
-CACHE_ENTRIES = 800_000
+CACHE_ENTRIES = 500_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -117,7 +131,7 @@ class MergeTable:
         key = left << 32 | right
         known = self._stable.get(key)
         if known is None:
-            if len(self._stable) >= CACHE_ENTRIES:
+            if len(self._stable) >= CACHE_ENTRIES // 2:
                 self._stable.clear()
             tokens = self.tokens
             known = self._stable[key] = self._replay(self._edge(tokens[left], -1), self._edge(tokens[right], 0))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .arrow import map_rows
-from .merges import CACHE_ENTRIES, PIECES, MergeTable
+from .merges import CACHE_ENTRIES, MergeTable, pieces
 
 
 class PrefixCounts(dict):
@@ -78,11 +78,11 @@ class PrefixCounts(dict):
         return np.concatenate(parts).astype(np.int32)
 
     def _plain(self, text: str) -> np.ndarray:
-        pieces = PIECES.findall(text)
-        if not pieces:
+        parts = pieces(text)
+        if not parts:
             return np.zeros(0, dtype=np.int32)
-        counts = np.frombuffer(b"".join(map(self.__getitem__, pieces)), dtype=np.int32)
-        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        counts = np.frombuffer(b"".join(map(self.__getitem__, parts)), dtype=np.int32)
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
         ends = np.cumsum(sizes)
         totals = counts[ends - 1]
         before = np.cumsum(totals, dtype=np.int32) - totals
