@@ -1,12 +1,13 @@
 """Similarity join of texts on word shingles, exact for Jaccard 0.8 and above.
 
-A text is the set of its five-word shingles, ordered by hash.  Two texts that
-are similar enough share a shingle among the first fifth of each (the prefix),
-so texts meet in an index of prefix shingles.
+A text is the set of its five-word shingles, ordered by hash.  Similar texts
+would share a shingle among the first fifth of each.  Prefixes are extended to two
+fifths, of which similar texts share a fifth, so one shared passage isn't enough to
+meet.  Texts are indexed by the shingles of these prefixes.
 
 * A shingle that few texts have in their prefix pairs these texts directly.
-* A shingle that many have would pair too many.  Texts with such shingles extend
-  their prefix to the whole set and are indexed by combinations instead: the set
+* A shingle that many have would pair too many.  Texts with enough such shingles
+  for a partner that has no other are indexed by combinations instead: the set
   is cut by hash into slightly more classes than the texts may have differences,
   so at least one class is the same in both, and its shingles together are the key.
 
@@ -27,14 +28,15 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.graph import connected_components
 
-from .arrow import map_rows, to_batches
+from .arrow import map_rows, seek_cycles_rarely, to_batches
 from .rolling import shingle_hashes, span_hashes, words_of
 
 #: Words of a shingle.
 SHINGLE = 5
 #: Texts that a prefix shingle may pair directly; beyond, it counts as frequent.
 FEW = 8
-#: Rounds in which texts of a combination are compared with one shared partner.
+#: Rounds in which texts of a combination are compared with one shared partner, at
+#: most; they end as soon as comparing all texts of different groups costs no more.
 PARTNER_ROUNDS = 4
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -49,8 +51,12 @@ def shingles(text: str | None) -> np.ndarray:
 
 
 def prefix(found: np.ndarray) -> np.ndarray:
-    """The shingles of which a text as similar as 0.8 must share one."""
-    return found[: len(found) // 5 + 1]
+    """The extended prefix.
+
+    At most a fifth of a text is missing in a similar one.  So of the prefix that
+    ends first, one more than a fifth of its text also is in the other prefix.
+    """
+    return found[: 2 * len(found) // 5 + 1]
 
 
 def similar(a: np.ndarray, b: np.ndarray) -> bool:
@@ -111,10 +117,12 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     """
     keyed = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("key"), "text")
     indexed = _prefixes(keyed).checkpoint()
-    meetings = _meet(indexed.select(F.explode("prefix").alias("shingle"), "key", "n_shingles")).distinct().checkpoint()
-    pairs = meetings.where("other is not null")
-    frequent = meetings.where("other is null").select("key")
-    wanted = meetings.select("key").union(pairs.select("other")).distinct()
+    sizes = indexed.groupBy("key").agg(F.max("n_shingles").alias("n"))
+    meetings = _meet(indexed.select(F.explode("prefix").alias("shingle"), "key", "n_shingles")).groupBy("key", "other").count().checkpoint()
+    many = meetings.where("other is null").join(sizes, "key").select("key", "n", F.col("count").alias("n_frequent")).checkpoint()
+    frequent = many.where("n_frequent >= 4 * n div 25 + 1").select("key")
+    pairs = _promising(meetings.where("other is not null"), sizes, many.select("key", "n_frequent")).checkpoint()
+    wanted = frequent.union(pairs.select("key")).union(pairs.select("other")).distinct()
     sets = _whole_sets(keyed.select("key", "text").join(wanted, "key")).checkpoint()
 
     links = _similar_pairs(pairs, sets).checkpoint()
@@ -129,6 +137,17 @@ def similar_texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def _promising(pairs: DataFrame, sizes: DataFrame, many: DataFrame) -> DataFrame:
+    """Pairs that may share enough of their prefixes, frequent shingles included."""
+    for side in ("key", "other"):
+        of = sizes.join(many, "key", "left").select(
+            F.col("key").alias(side), F.col("n").alias(f"{side}_n"), F.coalesce("n_frequent", F.lit(0)).alias(f"{side}_frequent")
+        )
+        pairs = pairs.join(of, side)
+    shared = F.col("count") + F.least("key_frequent", "other_frequent")
+    return pairs.where(shared >= F.expr("least(key_n, other_n) div 5 + 1")).select("key", "other")
+
+
 def _prefixes(keyed: DataFrame) -> DataFrame:
     """``doc_id, key, n_shingles, prefix``; a task gives the prefix of equal texts once."""
 
@@ -149,12 +168,13 @@ def _prefixes(keyed: DataFrame) -> DataFrame:
 
 
 def _meet(index: DataFrame) -> DataFrame:
-    """Texts that share a prefix shingle as ``key, other``; ``other`` is null for frequent ones.
+    """Texts that share a prefix shingle as ``key, other``, once per shingle; ``other`` is null for frequent ones.
 
     A shingle's texts stream through one task in batches; none are held beyond ``FEW``.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seek_cycles_rarely()
         yield from to_batches(_meetings(batches), schema)
 
     schema = pa.schema([("key", pa.int64()), ("other", pa.int64())])
@@ -195,18 +215,10 @@ def _whole_sets(texts: DataFrame) -> DataFrame:
     """``key, shingles`` (sorted 64-bit hashes as bytes), once per text."""
 
     def start():
-        seen: set[int] = set()
-
-        def row(key, text):
-            if key in seen:
-                return []
-            seen.add(key)
-            return [(key, shingles(text).tobytes())]
-
-        return row
+        return lambda key, text: [(key, shingles(text).tobytes())]
 
     schema = pa.schema([("key", pa.int64()), ("shingles", pa.binary())])
-    return map_rows(texts, ["key", "text"], "key long, shingles binary", schema, start).dropDuplicates(["key"])
+    return map_rows(texts.dropDuplicates(["key"]), ["key", "text"], "key long, shingles binary", schema, start)
 
 
 def _combinations(sets: DataFrame) -> DataFrame:
@@ -244,13 +256,20 @@ def _link_members(members: DataFrame, sets: DataFrame, links: DataFrame) -> tupl
         placed = placed.select("combination", "key", "group").join(open_.select("combination", "other"), "combination").checkpoint()
         if placed.isEmpty():
             break
-        if turn < PARTNER_ROUNDS:
+        sizes = placed.groupBy("combination", "group").count().groupBy("combination").agg(
+            F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("within")
+        )
+        rows, across = sizes.agg(F.sum("n"), F.sum(F.expr("(n * n - within) div 2"))).first()
+        last = turn == PARTNER_ROUNDS or across <= 2 * rows
+        if not last:
             pairs = placed.where("key != other").select("key", "other")
         else:
             a, b = (placed.select("combination", F.col("key").alias(k), F.col("group").alias(g)) for k, g in (("key", "ga"), ("other", "gb")))
             pairs = a.join(b, "combination").where("ga < gb").select("key", "other")
         links = links.union(_similar_pairs(pairs.distinct(), sets)).checkpoint()
         groups = _groups(links)
+        if last:
+            break
     return links, groups
 
 
