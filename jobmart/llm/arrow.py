@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -27,6 +28,7 @@ def map_rows(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seek_cycles_rarely()
         convert = start()
         for batch in batches:
             rows = (row for values in zip(*(c.to_pylist() for c in batch.columns)) for row in convert(*values))
@@ -35,6 +37,11 @@ def map_rows(
     return df.select(*columns).mapInArrow(run, schema)
 
 
+def seek_cycles_rarely() -> None:
+    """Tasks make millions of small objects without cycles, so Python needn't look for any often."""
+    gc.set_threshold(200_000, 50, 50)
+
+
 def to_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Pack tuples into record batches of bounded size."""
     held: list[tuple] = []

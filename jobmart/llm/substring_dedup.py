@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .arrow import map_rows, to_batches
+from .arrow import map_rows, seek_cycles_rarely, to_batches
 from .rolling import span_hashes
 
 #: Bytes that documents must share in a row.
@@ -143,9 +143,14 @@ class _Batch:
         data = np.frombuffer(b"".join(texts), np.uint8)
         of = np.repeat(np.arange(len(texts)), sizes)
         earliest = np.array(self.owners, np.int64)[of]
-        if len(texts) > 1:
-            places, starts = repeated_strings(data, ends[of] - np.arange(len(data)))
+        # A k-gram with a single segment has no other to compare it with.
+        grams = np.fromiter((gram for gram, _ in self.number), np.int64, len(texts))
+        _, of_gram, variety = np.unique(grams, return_inverse=True, return_counts=True)
+        compared = np.flatnonzero((variety[of_gram] > 1)[of])
+        if len(compared):
+            places, starts = repeated_strings(data[compared], (ends[of] - np.arange(len(data)))[compared])
             if len(places):
+                places = compared[places]
                 least = np.minimum.reduceat(earliest[places], starts)
                 earliest[places] = np.repeat(least, np.diff(np.append(starts, len(places))))
 
@@ -275,6 +280,7 @@ def _covered(pieces: DataFrame) -> DataFrame:
 
 
 def _covered_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int, int]]:
+    seek_cycles_rarely()
     held, current = _Batch(), None
     for batch in batches:
         for gram, segment, owner, key, at in zip(*(c.to_pylist() for c in batch.columns)):
