@@ -147,8 +147,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
         .groupBy(F.col("owner").alias("removed_owner"), F.col("text_key").alias("removed_key"))
         .agg(F.collect_set("at").alias("removed_lines"))
     )
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("removed_lines", at)), "\n")
-    found = (F.col("removed_owner") == _owner()) & (F.col("removed_key") == _text_key())
+    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains(removed["removed_lines"], at)), "\n")
+    found = (removed["removed_owner"] == _owner()) & (removed["removed_key"] == _text_key())
     return docs.join(removed, found, "left").select(
-        *(F.when(F.col("removed_key").isNull(), F.col("text")).otherwise(rest).alias("text") if c == "text" else docs[c] for c in docs.columns)
+        *(F.when(removed["removed_key"].isNull(), docs["text"]).otherwise(rest).alias("text") if c == "text" else docs[c] for c in docs.columns)
     )
