@@ -10,8 +10,7 @@ Defaults for windowed jobs:
 
 * checks (``required_field_violations``, ``stage_duplicate_groups``,
   ``quarantine_unstageable_rows``) cover the whole raw history;
-* the load chain covers the busiest calendar month of the raw layer, the
-  heaviest window an incremental load has to carry;
+* the load chain covers today in UTC, as a daily run needs it;
 * audit stamps default to the load time of the newest raw row in the window,
   so repeated runs of a preview give identical rows.
 """
@@ -242,41 +241,25 @@ def history_window(raw: DataFrame) -> tuple[dt.date, dt.date]:
     return first, last
 
 
-def busiest_month(raw: DataFrame) -> tuple[dt.date, dt.date]:
-    """First and last day of the calendar month with the most raw rows."""
-    row = raw.groupBy(F.trunc("run_date", "month").alias("m")).count().orderBy(
-        F.col("count").desc(), F.col("m").asc()
-    ).first()
-    first = row["m"]
-    nxt = (first.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
-    return first, nxt - dt.timedelta(days=1)
-
-
-def _window(raw, start, end, default):
-    if start is None and end is None:
-        return default(raw)
-    return resolve_window(start, end)
-
-
-def _flat(spark, data_dir, start, end, default):
+def _flat(spark, data_dir, start, end):
     raw = _raw(spark, data_dir)
-    start, end = _window(raw, start, end, default)
+    start, end = history_window(raw) if start is None and end is None else resolve_window(start, end)
     return flatten_payload(in_window(raw, start, end))
 
 
 def required_field_violations(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Raw rows of a window that staging would reject for a missing field."""
-    return _required(_flat(spark, data_dir, start, end, history_window))
+    return _required(_flat(spark, data_dir, start, end))
 
 
 def stage_duplicate_groups(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Repeated (job_id, posted date, run_id) groups in a window."""
-    return _stage_dups(_flat(spark, data_dir, start, end, history_window))
+    return _stage_dups(_flat(spark, data_dir, start, end))
 
 
 def quarantine_unstageable_rows(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
     """Every row of a window that would fail staging, with all reasons."""
-    return quarantine_reasons(_flat(spark, data_dir, start, end, history_window))
+    return quarantine_reasons(_flat(spark, data_dir, start, end))
 
 
 # --------------------------------------------------------------- load chain
@@ -287,7 +270,7 @@ def _clock(raw_window: DataFrame) -> dt.datetime:
 
 def _loaded(spark, data_dir, start, end, now=None):
     raw = _raw(spark, data_dir)
-    start, end = _window(raw, start, end, busiest_month)
+    start, end = resolve_window(start, end)
     window = in_window(raw, start, end)
     now = now or _clock(window)
     flat = materialize(flatten_payload(window))

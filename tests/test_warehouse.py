@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from jobmart import jobs
+from jobmart.operators.load import resolve_window
 from jobmart.plans import StepFailed, Warehouse
 from jobmart.sources.tables import read_input
 
@@ -40,7 +42,7 @@ def test_refresh_then_rerun_adds_nothing(spark, sf0001, warehouse):
 
 def test_failed_stage_keeps_previous_table(spark, sf0001, warehouse):
     raw = warehouse.table("raw_jobs")
-    first, last = jobs.busiest_month(raw)
+    first, last = dt.date(2024, 3, 1), dt.date(2024, 3, 31)
     warehouse.load_window(first, last)
     n = warehouse.stage()
     # Append a repeat of one loaded row: staging must now fail on the duplicate.
@@ -53,3 +55,14 @@ def test_failed_stage_keeps_previous_table(spark, sf0001, warehouse):
         warehouse.stage()
     assert err.value.step == "stage_jobs" and err.value.n_problems >= 2
     assert warehouse.table("stage_jobs").count() == n
+
+
+def test_load_window_bounds(spark, sf0001):
+    today = dt.datetime.now(dt.timezone.utc).date()
+    assert resolve_window(None, None) in ((today, today), (today + dt.timedelta(days=1),) * 2)
+    with pytest.raises(ValueError):
+        jobs.load_window_flatten(spark, sf0001, start="2024-03-01")
+    # The raw layer ends in 2024, so a run without bounds finds nothing to load.
+    assert jobs.load_window_flatten(spark, sf0001).isEmpty()
+    rows = jobs.load_window_flatten(spark, sf0001, start="2024-03-01", end="2024-03-02").select("run_date").distinct().collect()
+    assert rows and {r.run_date.date() for r in rows} <= {dt.date(2024, 3, 1), dt.date(2024, 3, 2)}
