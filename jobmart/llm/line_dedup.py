@@ -10,6 +10,7 @@ keeps its first line.  All steps are built-in DataFrame functions.
 from __future__ import annotations
 
 import random
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ SIMILAR = 0.8
 BANDS, ROWS = 6, 3
 #: Long lines are signed by a fraction of their shingles, this many to twice as many.
 SAMPLED = 64
+#: Candidates whose signatures differ in more places aren't compared; similar lines do so once in 1,000 times.
+MOST_DIFFERENT = 9
 
 _random = random.Random(2024)
 _MASKS = [_random.getrandbits(63) for _ in range(BANDS * ROWS)]
@@ -83,14 +86,24 @@ def _candidates(signatures: DataFrame) -> DataFrame:
     bands = F.array(*(
         F.xxhash64(F.lit(band), "level", *(f"m{band * ROWS + row}" for row in range(ROWS))) for band in range(BANDS)
     ))
+    # Three bits of each smallest hash, to compare whole signatures.
+    sketch = reduce(Column.bitwiseOR, (
+        F.shiftleft(F.xxhash64(f"m{i}").bitwiseAND(F.lit(7)), 3 * i) for i in range(BANDS * ROWS)
+    ))
+    different = F.expr("sketch ^ other.sketch")
+    ones = sum(1 << 3 * i for i in range(BANDS * ROWS))
+    n_different = F.bit_count(
+        different.bitwiseOR(F.shiftright(different, 1)).bitwiseOR(F.shiftright(different, 2)).bitwiseAND(F.lit(ones))
+    )
     within = Window.partitionBy("band").orderBy(F.xxhash64("line_key", "band"), "line_key")
+    line = F.struct("line_key", "sketch")
     return (
-        signatures.select("line_key", F.explode(bands).alias("band"))
-        .select("line_key", F.lag("line_key").over(within).alias("before"), F.first("line_key").over(within).alias("first"))
+        signatures.select("line_key", sketch.alias("sketch"), F.explode(bands).alias("band"))
+        .select("line_key", "sketch", F.lag(line).over(within).alias("before"), F.first(line).over(within).alias("first"))
         .where("before is not null")
-        .select("line_key", F.explode(F.array("before", "first")).alias("other"))
-        .where("line_key != other")
-        .select(F.least("line_key", "other").alias("a"), F.greatest("line_key", "other").alias("b"))
+        .select("line_key", "sketch", F.explode(F.array("before", "first")).alias("other"))
+        .where((F.col("line_key") != F.col("other.line_key")) & (n_different <= MOST_DIFFERENT))
+        .select(F.least("line_key", "other.line_key").alias("a"), F.greatest("line_key", "other.line_key").alias("b"))
         .distinct()
     )
 
@@ -103,15 +116,15 @@ def _links(candidates: DataFrame, lines: DataFrame) -> DataFrame:
         .select("line_key", F.encode("line", "UTF-16BE").alias("units"))
         .checkpoint()
     )
-    # Binding both sets to one value keeps Spark from working them out for every use.
-    sets = F.array(F.struct(_shingle_set("a_units").alias("a"), _shingle_set("b_units").alias("b")))
-    counts = F.transform(sets, lambda s: F.struct(
-        F.size(F.array_intersect(s["a"], s["b"])).alias("both"), (F.size(s["a"]) + F.size(s["b"])).alias("sum")
+    # Exploding one value keeps Spark from working the sets out again for the filter.
+    counts = F.array(F.struct(
+        F.size(F.array_intersect("a_set", "b_set")).alias("both"), (F.size("a_set") + F.size("b_set")).alias("sum")
     ))
     return (
         candidates.join(texts.select(F.col("line_key").alias("a"), F.col("units").alias("a_units")), "a")
         .join(texts.select(F.col("line_key").alias("b"), F.col("units").alias("b_units")), "b")
-        .select("a", "b", F.inline(counts))
+        .select("a", "b", _shingle_set("a_units").alias("a_set"), _shingle_set("b_units").alias("b_set"))
+        .select("a", "b", F.inline_outer(counts))
         .where(F.col("both") >= SIMILAR * (F.col("sum") - F.col("both")))
         .select(F.col("a").alias("src"), F.col("b").alias("dst"))
     )
