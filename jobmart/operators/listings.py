@@ -31,11 +31,9 @@ def distinct_run_listings(raw: DataFrame, keep_payload: bool = False) -> DataFra
     location, city, state, country, seniority_level, experience_level,
     is_remote, posted_date (and payload, created_epoch with ``keep_payload``).
     """
-    first = first_row_per(
-        raw.filter(F.col("job_id").isNotNull()).select("raw_id", "job_id", "run_id", "run_date", "payload"),
-        ["job_id", "run_id"],
-    )
-    p = first.withColumn("p", posting_fields("payload"))
+    # Parsed before the first row is taken: Spark then sorts and shuffles only the
+    # columns that a query goes on to use, not the payload.
+    p = raw.filter(F.col("job_id").isNotNull()).withColumn("p", posting_fields("payload"))
     city, state, country = split_location("p.location")
     flag, _ = remote_flag("p.remote")
     secs = epoch_seconds("p.created_at")
@@ -53,4 +51,4 @@ def distinct_run_listings(raw: DataFrame, keep_payload: bool = False) -> DataFra
     ]
     if keep_payload:
         cols += ["payload", secs.alias("created_epoch")]
-    return p.select(*cols)
+    return first_row_per(p.select(*cols), ["job_id", "run_id"])

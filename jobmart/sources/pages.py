@@ -41,6 +41,12 @@ def page_file_lineage(pages: DataFrame) -> DataFrame:
     ).select("file_name", "p.run_id", "p.page", "p.run_date", "p.bad_name")
 
 
+def _is_one_value(content: Column) -> Column:
+    """True for strict JSON without text after it, which Spark's readers let pass."""
+    within = F.from_json(F.concat(F.lit("["), content, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(within) == 1, F.lit(False)) & strip_ws(content).endswith("}")
+
+
 def content_problem(content) -> Column:
     """Why a page file's content cannot be read, or NULL when it can.
 
@@ -54,7 +60,7 @@ def content_problem(content) -> Column:
     return (
         F.when(c.isNull() | (strip_ws(c) == F.lit("")), F.lit("empty content"))
         .when(keys.isNull() & is_json_value, F.lit("not a JSON object"))
-        .when(keys.isNull(), F.lit("invalid JSON"))
+        .when(keys.isNull() | ~_is_one_value(c), F.lit("invalid JSON"))
         .when(has_data & data.isNull() & F.get_json_object(c, "$.data").isNull(), F.lit("data is null"))
         .when(has_data & data.isNull(), F.lit("data is not a list"))
     )

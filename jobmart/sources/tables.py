@@ -6,11 +6,11 @@ windows and the fact replay guard read only the days they touch.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.schemas import PARTITIONED_BY_RUN_DATE, TABLES
+from jobmart.sources.batches import read_batches, write_batch
 
 
 def table_path(root: str, name: str) -> str:
@@ -34,29 +34,18 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Full scan of a warehouse table; a table never written reads as empty."""
-    schema = TABLES[name]
-    try:
-        df = spark.read.schema(schema).parquet(table_path(root, name))
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
-    return conform(df, name)
+    return conform(read_batches(spark, table_path(root, name), TABLES[name]), name)
 
 
-def _writer(df: DataFrame, name: str, mode: str):
-    writer = conform(df, name).write.mode(mode)
-    if name in PARTITIONED_BY_RUN_DATE:
-        writer = writer.partitionBy("run_date")
-    return writer
+def _partition(name: str) -> str | None:
+    return "run_date" if name in PARTITIONED_BY_RUN_DATE else None
 
 
 def append_table(df: DataFrame, root: str, name: str) -> None:
-    """Append a batch to a table, without deduplication."""
-    _writer(df, name, "append").parquet(table_path(root, name))
+    """Append a batch to a table, without deduplication; readers see all of it or nothing."""
+    write_batch(conform(df, name), table_path(root, name), partition=_partition(name))
 
 
 def replace_table(df: DataFrame, root: str, name: str) -> None:
-    """Replace a table's rows.  Run all checks and materialize ``df`` first:
-    the old files are removed when the write starts."""
-    _writer(df, name, "overwrite").parquet(table_path(root, name))
+    """Replace a table's rows; readers see the old ones until all new ones are written."""
+    write_batch(conform(df, name), table_path(root, name), replace=True, partition=_partition(name))

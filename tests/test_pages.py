@@ -16,6 +16,8 @@ PAGES = [
     ("jobs_2024_01_05_060000_page_5", '{"data": [{"slug": "x"'),
     ("jobs_2024_01_05_060000_page_6", ""),
     ("jobs_2024_01_05_060000_page_7", "[1, 2]"),
+    ("jobs_2024_01_05_060000_page_8", '{"data": []} xyz'),
+    ("jobs_2024_01_05_060000_page_9", "{'data': []}"),
     ("jobs_2024_01_05_060000_x", '{"data": []}'),
 ]
 
@@ -27,6 +29,6 @@ def test_explode_and_report(spark):
     assert json.loads(rows[0].payload) == {"slug": "a", "t": "München"}
     assert json.loads(rows[2].payload)["remote"] is False
     bad = {r.file_name[-1]: r.reason for r in unreadable_pages(pages).collect()}
-    assert set(bad) == {"4", "5", "6", "7"}
+    assert set(bad) == {"4", "5", "6", "7", "8", "9"}
     day = {r.file_name for r in day_file_problems(pages).collect()}
     assert "jobs_2024_01_05_060000_x" in day and "jobs_2024_01_05_060000_page_3" not in day

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from jobmart import jobs
 from jobmart.operators.listings import distinct_run_listings
@@ -27,6 +28,13 @@ def test_run_date_window_reaches_the_scan(spark, sf001):
     assert "PushedFilters" in text and "run_date" in text.split("PushedFilters")[1][:300]
 
 
+def test_payload_is_not_shuffled_for_company_counts(spark, sf001):
+    for job in (jobs.top_hiring_companies, jobs.postings_per_company_week):
+        text = spark._jvm.PythonSQLUtils.explainString(job(spark, sf001)._jdf.queryExecution(), "formatted")
+        moved = re.findall(r"\) (?:Exchange|Sort)\nInput \[\d+\]: (.*)", text)
+        assert moved and not any("payload" in columns for columns in moved)
+
+
 def test_listing_grain_limits_before_shuffle(spark, sf001):
     text = plan(distinct_run_listings(jobs._raw(spark, sf001)))
     assert "WindowGroupLimit" in text and "Partial" in text
