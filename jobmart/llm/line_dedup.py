@@ -2,15 +2,14 @@
 
 Equal lines are one line, known by a 64-bit hash.  Lines are compared by their
 sets of eight-character shingles.  MinHash signatures put lines of similar sets
-into common bands, each candidate pair is checked by its exact Jaccard
-similarity, and linked lines form groups by distributed union-find.  Each group
-keeps its first line.  All steps are built-in DataFrame functions.
+into common bands, the lines of a band are compared by their exact Jaccard
+similarity until all of different groups have been, and linked lines form groups
+by distributed union-find.  Each group keeps its first line.  All steps are built-in DataFrame functions.
 """
 
 from __future__ import annotations
 
 import random
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,8 +24,11 @@ SIMILAR = 0.8
 BANDS, ROWS = 6, 3
 #: Long lines are signed by a fraction of their shingles, this many to twice as many.
 SAMPLED = 64
-#: Candidates whose signatures differ in more places aren't compared; similar lines do so once in 1,000 times.
-MOST_DIFFERENT = 9
+#: Rounds in which the lines of a band are compared with one shared partner, at
+#: most; they end as soon as comparing all lines of different groups costs no more.
+PARTNER_ROUNDS = 4
+#: 64-bit words of a line's sketch, a power of two.
+SKETCH_WORDS = 8
 
 _random = random.Random(2024)
 _MASKS = [_random.getrandbits(63) for _ in range(BANDS * ROWS)]
@@ -77,52 +79,87 @@ def _signatures(lines: DataFrame) -> DataFrame:
     return shingles.groupBy("line_key", "level").agg(*smallest)
 
 
-def _candidates(signatures: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of lines with a common band, at most two per line and band.
-
-    Within a band, each line is paired with the one before it and with the
-    first.  Bands order their lines differently, so partners vary.
-    """
+def _bands(signatures: DataFrame) -> DataFrame:
+    """``band, line_key`` for every band of every signature."""
     bands = F.array(*(
         F.xxhash64(F.lit(band), "level", *(f"m{band * ROWS + row}" for row in range(ROWS))) for band in range(BANDS)
     ))
-    # Three bits of each smallest hash, to compare whole signatures.
-    sketch = reduce(Column.bitwiseOR, (
-        F.shiftleft(F.xxhash64(f"m{i}").bitwiseAND(F.lit(7)), 3 * i) for i in range(BANDS * ROWS)
-    ))
-    different = F.expr("sketch ^ other.sketch")
-    ones = sum(1 << 3 * i for i in range(BANDS * ROWS))
-    n_different = F.bit_count(
-        different.bitwiseOR(F.shiftright(different, 1)).bitwiseOR(F.shiftright(different, 2)).bitwiseAND(F.lit(ones))
+    return signatures.select(F.explode(bands).alias("band"), "line_key")
+
+
+def _similar_groups(members: DataFrame, lines: DataFrame) -> DataFrame:
+    """``node, component``: lines linked by similarity, found among the ``band, line_key`` of ``members``.
+
+    The lines of a band are compared with a shared partner first, another one
+    each round, which joins large groups at a few comparisons per line.  Then
+    all lines of a band that are still in different groups are compared.
+    """
+    shared = members.groupBy("band").count().where("count > 1")
+    members = members.join(shared.select("band"), "band").checkpoint()
+    texts = lines.select("line_key", "line").join(members.select("line_key").distinct(), "line_key").dropDuplicates(["line_key"]).checkpoint()
+    groups = members.sparkSession.createDataFrame([], "node long, component long")
+    links = None
+    for turn in range(PARTNER_ROUNDS + 1):
+        placed = members.select("band", "line_key").join(groups.withColumnRenamed("node", "line_key"), "line_key", "left").select(
+            "band", "line_key", F.coalesce("component", "line_key").alias("line_group")
+        )
+        # Bands whose lines are all in one group have nothing left to compare.
+        partner = F.min_by(F.struct("line_key", "line_group"), F.xxhash64("line_key", F.lit(turn)))
+        open_ = placed.groupBy("band").agg(F.min("line_group").alias("low"), F.max("line_group").alias("high"), partner.alias("other")).where("low < high")
+        members = placed.join(open_.select("band", "other"), "band").checkpoint()
+        if members.isEmpty():
+            break
+        sizes = members.groupBy("band", "line_group").count().groupBy("band").agg(
+            F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("within")
+        )
+        rows, across = sizes.agg(F.sum("n"), F.sum(F.expr("(n * n - within) div 2"))).first()
+        last = turn == PARTNER_ROUNDS or across <= 2 * rows
+        pairs = _pairs_across(members, texts) if last else members.where("line_group != other.line_group").select(
+            F.least("line_key", "other.line_key").alias("a"), F.greatest("line_key", "other.line_key").alias("b")
+        )
+        found = _links(pairs.distinct().checkpoint(), texts)
+        links = (links.union(found) if links else found).checkpoint()
+        groups = connected_components(links).checkpoint()
+        if last:
+            break
+    return groups
+
+
+def _pairs_across(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of lines with a common band and different groups that may be similar.
+
+    Each shingle flips one bit of its line's sketch, so two sketches differ in no
+    more bits than the lines in shingles, and similar lines are never left out.
+    """
+    word = F.shiftright("hash", 6).bitwiseAND(F.lit(SKETCH_WORDS - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("hash").bitwiseAND(F.lit(63)).cast("int"))
+    sketches = (
+        texts.join(members.select("line_key").distinct(), "line_key")
+        .select("line_key", F.encode("line", "UTF-16BE").alias("units"))
+        .select("line_key", F.explode(_shingle_set("units")).alias("hash"))
+        .groupBy("line_key")
+        .agg(F.count("*").alias("n"), *(F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0))).alias(f"s{i}") for i in range(SKETCH_WORDS)))
     )
-    within = Window.partitionBy("band").orderBy(F.xxhash64("line_key", "band"), "line_key")
-    line = F.struct("line_key", "sketch")
-    return (
-        signatures.select("line_key", sketch.alias("sketch"), F.explode(bands).alias("band"))
-        .select("line_key", "sketch", F.lag(line).over(within).alias("before"), F.first(line).over(within).alias("first"))
-        .where("before is not null")
-        .select("line_key", "sketch", F.explode(F.array("before", "first")).alias("other"))
-        .where((F.col("line_key") != F.col("other.line_key")) & (n_different <= MOST_DIFFERENT))
-        .select(F.least("line_key", "other.line_key").alias("a"), F.greatest("line_key", "other.line_key").alias("b"))
-        .distinct()
+    sketched = members.select("band", "line_key", "line_group").join(sketches, "line_key").checkpoint()
+    a, b = sketched.alias("a"), sketched.alias("b")
+    different = sum(F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(SKETCH_WORDS))
+    # A similarity of 0.8 leaves a ninth of both sets' shingles on one side only.
+    close = (F.col("a.line_group") < F.col("b.line_group")) & (9 * different <= F.col("a.n") + F.col("b.n"))
+    return a.join(b, (F.col("a.band") == F.col("b.band")) & close).select(
+        F.least("a.line_key", "b.line_key").alias("a"), F.greatest("a.line_key", "b.line_key").alias("b")
     )
 
 
-def _links(candidates: DataFrame, lines: DataFrame) -> DataFrame:
+def _links(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Candidates ``src, dst`` whose exact similarity is high enough."""
-    wanted = candidates.select(F.col("a").alias("line_key")).union(candidates.select("b")).distinct()
-    texts = (
-        lines.select("line_key", "line").join(wanted, "line_key").dropDuplicates(["line_key"])
-        .select("line_key", F.encode("line", "UTF-16BE").alias("units"))
-        .checkpoint()
-    )
+    units = F.encode("line", "UTF-16BE")
     # Exploding one value keeps Spark from working the sets out again for the filter.
     counts = F.array(F.struct(
         F.size(F.array_intersect("a_set", "b_set")).alias("both"), (F.size("a_set") + F.size("b_set")).alias("sum")
     ))
     return (
-        candidates.join(texts.select(F.col("line_key").alias("a"), F.col("units").alias("a_units")), "a")
-        .join(texts.select(F.col("line_key").alias("b"), F.col("units").alias("b_units")), "b")
+        candidates.join(texts.select(F.col("line_key").alias("a"), units.alias("a_units")), "a")
+        .join(texts.select(F.col("line_key").alias("b"), units.alias("b_units")), "b")
         .select("a", "b", _shingle_set("a_units").alias("a_set"), _shingle_set("b_units").alias("b_set"))
         .select("a", "b", F.inline_outer(counts))
         .where(F.col("both") >= SIMILAR * (F.col("sum") - F.col("both")))
@@ -145,8 +182,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     count as one document, and rows without an id come after all others.
     """
     lines = _lines(docs)
-    candidates = _candidates(_signatures(lines)).checkpoint()
-    groups = connected_components(_links(candidates, lines)).select(F.col("node").alias("line_key"), F.col("component").alias("line_group"))
+    groups = _similar_groups(_bands(_signatures(lines)), lines).select(F.col("node").alias("line_key"), F.col("component").alias("line_group"))
 
     # A line's place among all lines as one number, so that the smallest is found before the shuffle.
     place = (F.col("owner").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("at")).alias("place")

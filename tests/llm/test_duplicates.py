@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 
 from jobmart.llm.line_dedup import remove_repeated_lines
@@ -100,6 +102,15 @@ def test_lines_keep_their_first_place(make_docs):
     assert got == {0: f"{other}\n\nshort", 1: near, 2: "own line", 3: None, 4: "", 5: " \n ", 6: ""}
 
 
+def test_near_copies_are_found_among_lines_with_a_common_passage(make_docs):
+    # Made-up lines: pairs of near copies that all begin with the same 300 characters.
+    rng = random.Random(8)
+    passage, *own = ("".join(rng.choices("abcdefghij ", k=k)) for k in (300, *[60] * 500))
+    texts = [f"{passage}{text}{end}" for end in ("", "!?") for text in own]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(make_docs(texts)).collect()}
+    assert got == {i: text if i < len(own) else "" for i, text in enumerate(texts)}
+
+
 def test_lines_of_repeated_rows_and_missing_ids(make_docs):
     docs = make_docs(["same line", "same line", "same line"], [4, 4, None])
     got = remove_repeated_lines(docs)
