@@ -201,9 +201,11 @@ def weekly_trend_insights(listings: DataFrame, top: int = TOP_MOVERS) -> DataFra
     weekly = exploded.groupBy("week", "dimension", "value").agg(F.countDistinct("job_id").alias("n_postings"))
     prev = weekly.select(F.date_add("week", 7).alias("week"), "dimension", "value",
                          F.col("n_postings").alias("prev_postings"))
-    joined = weekly.join(prev, ["week", "dimension", "value"], "left").withColumn(
-        "prev_postings", F.coalesce("prev_postings", F.lit(0)).cast("long")
-    ).withColumn("change", F.col("n_postings") - F.col("prev_postings"))
+    # Values without postings in a week count as zero, unless the whole week has no data.
+    prev = prev.join(weekly.select("week").distinct(), "week", "left_semi")
+    joined = weekly.join(prev, ["week", "dimension", "value"], "full").withColumns({
+        c: F.coalesce(c, F.lit(0)).cast("long") for c in ("n_postings", "prev_postings")
+    }).withColumn("change", F.col("n_postings") - F.col("prev_postings"))
     w = Window.partitionBy("week", "dimension").orderBy(F.abs("change").desc(), F.col("value"))
     movers = joined.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= top).drop("_rn")
     pct = F.when(F.col("prev_postings") > 0,
