@@ -1,16 +1,13 @@
-"""Near-duplicate postings by description: MinHash LSH with exact verification.
+"""Near-duplicate postings by description: an exact similarity join.
 
 Descriptions become sets of 5-word shingles (words are maximal runs of
 letters and digits of the lower-cased, tag-free text), hashed to 64 bits.
 Postings with identical shingle sets are first collapsed to one
 representative, so exact copies (the commonest duplicates, and the ones that
-make hot buckets) cost one row.  Representatives are signed with MinHash and
-banded; postings sharing a band bucket become candidates, and every candidate
-pair is verified with the exact Jaccard similarity of the two hashed sets.
-
-With 12 bands of 4 rows, a pair at similarity 0.8 is a candidate with
-probability 1 - (1 - 0.8^4)^12 = 0.998; lower similarities are dropped by the
-exact check, so no pair under the threshold is returned.
+make hot shingles) cost one row.  Two sets can only reach the threshold if they
+share one of their rarest shingles, so representatives that do and are of
+similar size become candidates.  Every candidate pair is verified with the exact
+Jaccard similarity of the two hashed sets.
 """
 
 from __future__ import annotations
@@ -23,8 +20,6 @@ from jobmart.operators.listings import first_row_per
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-BANDS = 12
-ROWS_PER_BAND = 4
 
 
 def first_descriptions(raw: DataFrame) -> DataFrame:
@@ -57,31 +52,31 @@ def _collapse_identical(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     return keyed.select("job_id", "set_id"), reps
 
 
-def _seeded_hash(seed: int):
-    return lambda h: F.xxhash64(h, F.lit(seed))
-
+def _rarest_shingles(reps: DataFrame, threshold: float) -> DataFrame:
+    """``set_id, n, shingle`` for the shingles of which similar sets share one.
 
-def _signatures(reps: DataFrame) -> DataFrame:
-    """One row per (set_id, band, bucket) from the MinHash signature."""
-    hashes = [
-        F.array_min(F.transform("shingles", _seeded_hash(i))).alias(f"m{i}")
-        for i in range(BANDS * ROWS_PER_BAND)
-    ]
-    signed = reps.select("set_id", *hashes)
-    bands = F.array(*[
-        F.struct(F.lit(b).alias("band"),
-                 F.xxhash64(*[F.col(f"m{b * ROWS_PER_BAND + r}") for r in range(ROWS_PER_BAND)]).alias("bucket"))
-        for b in range(BANDS)
-    ])
-    return signed.select("set_id", F.explode(bands).alias("b")).select("set_id", "b.band", "b.bucket")
+    In a common order, a set of n shingles shares one of its first
+    n - ceil(threshold * n) + 1 with each similar set.  The order starts with the
+    shingles that no other set has, so these are counted but not listed.
+    """
+    all_ = reps.select("set_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = all_.groupBy("shingle").agg(F.count(F.lit(1)).alias("n_sets")).filter("n_sets > 1")
+    ordered = all_.join(shared, "shingle").groupBy("set_id", "n").agg(
+        F.array_sort(F.collect_list(F.struct("n_sets", "shingle"))).alias("shared")
+    )
+    # The small number keeps rounding from shortening the list.
+    length = F.size("shared") - F.ceil(F.col("n") * F.lit(threshold) - F.lit(1e-6)).cast("int") + 1
+    first = F.slice("shared", F.lit(1), F.greatest(length, F.lit(0)))
+    return ordered.select("set_id", "n", F.explode(first.getField("shingle")).alias("shingle"))
 
 
 def similar_set_pairs(reps: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Verified pairs (set_a < set_b) of distinct sets with Jaccard >= threshold."""
-    buckets = _signatures(reps)
-    a = buckets.select(F.col("set_id").alias("set_a"), "band", "bucket")
-    b = buckets.select(F.col("set_id").alias("set_b"), "band", "bucket")
-    candidates = a.join(b, ["band", "bucket"]).filter(F.col("set_a") < F.col("set_b")).select(
+    rarest = _rarest_shingles(reps, threshold)
+    a = rarest.select(F.col("set_id").alias("set_a"), F.col("n").alias("n_a"), "shingle")
+    b = rarest.select(F.col("set_id").alias("set_b"), F.col("n").alias("n_b"), "shingle")
+    similar_size = F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * F.lit(threshold) - F.lit(1e-6)
+    candidates = a.join(b, "shingle").filter((F.col("set_a") < F.col("set_b")) & similar_size).select(
         "set_a", "set_b"
     ).distinct()
     sa = reps.select(F.col("set_id").alias("set_a"), F.col("shingles").alias("sh_a"))

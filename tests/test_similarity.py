@@ -74,3 +74,13 @@ def test_clusters_are_components_of_true_pairs(spark):
         parent[max(ra, rb)] = min(ra, rb)
     want = {n: find(n) for n in parent}
     assert got == want
+
+
+def test_pairs_at_the_threshold_are_never_missed(spark):
+    # Made-up descriptions of 36 shingles; the two of a pair share 32, a similarity of exactly 0.8.
+    docs = []
+    for pair in range(3000):
+        words = [f"p{pair}w{i}" for i in range(44)]
+        docs += [(f"{pair}a", " ".join(words[:40])), (f"{pair}b", " ".join(words[:36] + words[40:]))]
+    rows = duplicate_clusters(spark.createDataFrame(docs, "job_id string, text string")).collect()
+    assert {r.job_id: r.cluster_id for r in rows} == {job: f"{job[:-1]}a" for job, _ in docs}
