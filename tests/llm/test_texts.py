@@ -98,6 +98,31 @@ def test_licences_by_sentences_in_order(make_docs):
     assert got == {0: ["Apache-2.0"], 1: ["Apache-2.0"], 2: ["MIT", "CC-BY-NC-4.0"], 3: [], 4: [], 5: []}
 
 
+def test_licences_with_other_subjects_and_holders(make_docs):
+    # Wording of common licences; projects and holders are made up.
+    gnu = "you can redistribute it and/or modify\nit under the terms of the GNU {} Public License as published by\nthe Free Software Foundation, either version {} of the License, or\n(at your option) any later version."
+    wanted = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "This project is licensed under\nthe MIT License - see the LICENSE file for details.": ["MIT"],
+        "This project is not licensed under the MIT License.": [],
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n"
+        "* Neither the name of Example Inc. nor the names of its\ncontributors may be used to endorse or promote products derived from\nthis software without specific prior written permission.": ["BSD-3-Clause"],
+        f"This library is free software; {gnu.format('Lesser General', '2.1')}": ["LGPL-2.1-or-later"],
+        f"Example is free software: {gnu.format('Affero General', '3')}": ["AGPL-3.0-or-later"],
+        f"This program is free software: {gnu.format('General', '3')}": ["GPL-3.0-or-later"],
+        "GNU LESSER GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nCopyright": ["LGPL-3.0-only"],
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy": ["MPL-2.0"],
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+        "copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\nwhich is available at": ["EPL-2.0"],
+        "To the extent possible under law, A. Writer has waived all copyright and related or neighboring rights to This Work.": ["CC0-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;": ["GPL-2.0-or-later"],
+    }
+    got = {r.doc_id: r.licences for r in scan_licences(make_docs(list(wanted))).collect()}
+    assert [got[i] for i in range(len(wanted))] == list(wanted.values())
+
+
 def test_lexicon_folds_disguises_and_honours_exceptions():
     lexicon = Lexicon({"idiot": 2.0, "trash": 1.0, "vil*": 3.0})
     assert lexicon.weight("An IDI0T, an id\u0456ot") == 4.0  # a zero and a Cyrillic letter
