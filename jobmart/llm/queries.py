@@ -11,6 +11,8 @@ from .licences import scan_licences
 from .line_dedup import remove_repeated_lines
 from .merges import tokenizer_file
 from .ngram_join import similar_texts
+from .page_layouts import labelled_pages
+from .page_text import extract_main_text
 from .quality import apply_quality_rules
 from .substring_dedup import remove_repeats
 from .token_counts import longest_prefix, prefix_token_counts, token_count
@@ -85,3 +87,9 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, each line kept only where it first occurs, near copies included."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page; pages that mark their article teach the model."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, labelled_pages(pages)).withColumn("n_chars", F.length("text").cast("long"))
