@@ -31,6 +31,51 @@ def posting_fields(payload) -> Column:
     return F.from_json(_col(payload), POSTING_TEXT)
 
 
+def as_written(payload, key: str, value) -> Column:
+    """``value``, the text of the posting's ``key``, with a number spelled as in ``payload``.
+
+    Spark's JSON reader gives ``1711207452.5`` as ``1.7112074525E9`` and ``1e2`` as
+    ``100.0``.  Where a value looks like that, its own spelling is looked up by value.
+    """
+    v = _col(value)
+    spellings = F.regexp_extract_all(_col(payload), F.lit(rf'(?<!\\)"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'), 1)
+    same = F.filter(spellings, lambda s: s.try_cast("double") == v.try_cast("double"))
+    rewritten = v.rlike(r"\A(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|0)\z")
+    return F.when(rewritten, F.coalesce(F.try_element_at(same, F.lit(-1)), v)).otherwise(v)
+
+
+#: Larger or smaller powers of ten than a JSON reader's numbers have aren't written out.
+_LONGEST_POWER = 400
+
+
+def _plain_number(text: Column) -> Column:
+    """A JSON number by value, written without exponent and without outer zeros."""
+    part = lambda i: F.regexp_extract(text, r"\A-?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))?\z", i)
+    digits = F.regexp_replace(F.concat(part(1), part(2)), r"\A0+", "")
+    short = F.regexp_replace(digits, r"0+\z", "")
+    power = F.coalesce(part(3).try_cast("int"), F.lit(0)) - F.length(part(2)) + F.length(digits) - F.length(short)
+    whole = F.length(short) + power  # digits before the point
+    number = (
+        F.when(F.abs(power) > _LONGEST_POWER, F.concat(short, F.lit("e"), power.cast("string")))
+        .when(power >= 0, F.concat(short, F.repeat(F.lit("0"), power)))
+        .when(whole > 0, F.concat(F.substring(short, F.lit(1), whole), F.lit("."), F.substring(short, whole + 1, F.length(short))))
+        .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -whole), short))
+    )
+    return F.when(short == "", "0").when(text.startswith("-"), F.concat(F.lit("-"), number)).otherwise(number)
+
+
+def canonical_json(payload) -> Column:
+    """Text that is equal for equal JSON values: key order, spacing and the spelling of
+    numbers don't matter.  A payload that repeats a key, or isn't JSON, keeps its key order."""
+    p = _col(payload)
+    # Sorted keys, no spacing, plain decimals; only what was read as a double still looks different.
+    plain = F.to_json(F.try_parse_json(p))
+    text = F.coalesce(plain, p)
+    tokens = F.regexp_extract_all(text, F.lit(r'("[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*|[^\s"]|")'), 1)
+    by_value = F.array_join(F.transform(tokens, lambda t: F.when(t.rlike(r"\A-?[0-9]"), _plain_number(t)).otherwise(t)), "")
+    return F.when(plain.isNull() | plain.rlike(r"[0-9](\.0|E-?[0-9]+)([,}\]]|\z)"), by_value).otherwise(plain)
+
+
 def posting_lists(payload) -> Column:
     """Struct of the posting's ``tags`` and ``job_types`` lists."""
     return F.from_json(_col(payload), POSTING_LISTS)

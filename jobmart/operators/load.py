@@ -7,10 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.parsing import posting_fields, remote_flag
+from jobmart.functions.parsing import as_written, posting_fields, remote_flag
 from jobmart.operators.keys import number_rows
 
 
+_TEXTS = (("slug", "job_id"), ("title", "role"), ("description", "description"), ("company_name", "company_name"),
+          ("location", "location"))
+
+
 def resolve_window(start: dt.date | None, end: dt.date | None,
                    today: dt.date | None = None) -> tuple[dt.date, dt.date]:
     """Both bounds, or neither (meaning today in UTC); one bound alone is an error."""
@@ -42,14 +46,10 @@ def flatten_payload(raw: DataFrame) -> DataFrame:
     flag, error = remote_flag("p.remote")
     return p.select(
         "raw_id", "run_id",
-        F.col("p.slug").alias("job_id"),
-        F.col("p.title").alias("role"),
-        F.col("p.description").alias("description"),
-        F.col("p.company_name").alias("company_name"),
-        F.col("p.location").alias("location"),
+        *[as_written("payload", key, f"p.{key}").alias(name) for key, name in _TEXTS],
         flag.alias("is_remote"),
-        F.col("p.url").alias("source_url"),
-        F.col("p.created_at").alias("posted_time"),
+        as_written("payload", "url", "p.url").alias("source_url"),
+        as_written("payload", "created_at", "p.created_at").alias("posted_time"),
         F.col("run_date").cast("timestamp_ntz").alias("run_date"),
         F.col("p.remote").alias("remote_text"),
         error.alias("remote_error"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobmart.functions.parsing import date_key, epoch_seconds, epoch_to_date, posting_fields, remote_flag
+from jobmart.functions.parsing import as_written, date_key, epoch_seconds, epoch_to_date, posting_fields, remote_flag
 from jobmart.functions.text import experience_level, split_location, strip_html, strip_ws, title_seniority
 
 
@@ -63,7 +63,7 @@ def posted_dates(raw: DataFrame) -> DataFrame:
     """raw_id, posted_time (text), posted_date, posted_date_key."""
     secs = epoch_seconds("p.created_at")
     return with_fields(raw).select(
-        "raw_id", F.col("p.created_at").alias("posted_time"),
+        "raw_id", as_written("payload", "created_at", "p.created_at").alias("posted_time"),
         epoch_to_date(secs).alias("posted_date"),
         date_key(epoch_to_date(secs)).alias("posted_date_key"),
     )

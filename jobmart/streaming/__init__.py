@@ -1,14 +1,8 @@
 """Continuous jobs over landed page files and the raw layer (Structured Streaming)."""
 
-from jobmart.streaming.landed import (
-    company_daily_counts,
-    ingest_landed_pages,
-    new_posting_alerts,
-    raw_to_stage,
-    run_counts_with_lateness,
-)
+from jobmart.streaming.closing import COMPANY_DAY_COUNTS, RUN_COUNTS, count_landed_files
+from jobmart.streaming.landed import ingest_landed_pages, new_posting_alerts, raw_to_stage
 
 __all__ = [
-    "company_daily_counts", "ingest_landed_pages", "new_posting_alerts", "raw_to_stage",
-    "run_counts_with_lateness",
+    "COMPANY_DAY_COUNTS", "RUN_COUNTS", "count_landed_files", "ingest_landed_pages", "new_posting_alerts", "raw_to_stage",
 ]
