@@ -31,6 +31,7 @@ from jobmart.operators.stage import (
     required_field_violations as _required,
     stage_duplicate_groups as _stage_dups,
     stage_rows,
+    stageable_windows,
 )
 from jobmart.plans.warehouse import StepFailed
 from jobmart.session import materialize, use_utc
@@ -262,6 +263,11 @@ def quarantine_unstageable_rows(spark: SparkSession, data_dir: str, start=None,
     return quarantine_reasons(_flat(spark, data_dir, start, end))
 
 
+def stage_window_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run-date windows of the raw history that can be staged, and the dates that can't."""
+    return stageable_windows(flatten_payload(_raw(spark, data_dir)))
+
+
 # --------------------------------------------------------------- load chain
 def _clock(raw_window: DataFrame) -> dt.datetime:
     value = raw_window.agg(F.max("dss_load_time")).first()[0]

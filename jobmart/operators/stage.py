@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.functions.parsing import date_key, epoch_seconds, epoch_to_date
@@ -67,35 +67,57 @@ def stage_duplicate_groups(load: DataFrame) -> DataFrame:
     return keyed.groupBy(*STAGE_KEY).agg(F.count(F.lit(1)).alias("n_rows")).filter(F.col("n_rows") > 1)
 
 
-def _duplicate_flags(load: DataFrame) -> DataFrame:
-    """Adds ``_dup``: true when another row shares the stage key (NULLs equal).
+def row_reasons(load: DataFrame) -> DataFrame:
+    """Every row with all reasons why staging would reject it, in order: 'remote', missing
+    fields, 'posted_time', 'duplicate' (another row has its key; NULLs are equal).
 
-    The repeated keys are found by aggregation (partial per task) and joined
-    back; AQE broadcasts them when they turn out small at run time.
+    Columns: raw_id, job_id, run_id, run_date, reasons, and ``is_first``: true for the row
+    with the smallest raw_id among a key's rows that have no other reason.  Repeated keys
+    are found by aggregation and joined back without the texts.
     """
-    keyed = load.withColumn("_posted", posted_date("posted_time"))
-    dups = keyed.groupBy(
-        F.col("job_id").alias("_k1"), F.col("_posted").alias("_k2"), F.col("run_id").alias("_k3")
-    ).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
-    cond = (
-        keyed["job_id"].eqNullSafe(dups["_k1"]) & keyed["_posted"].eqNullSafe(dups["_k2"])
-        & keyed["run_id"].eqNullSafe(dups["_k3"])
-    )
-    return keyed.join(dups, cond, "left").withColumn("_dup", F.col("_n").isNotNull()).drop(
-        "_k1", "_k2", "_k3", "_n", "_posted"
+    own = F.array_compact(F.array(F.when(F.col("remote_error"), F.lit("remote"))))
+    slim = load.select("raw_id", "job_id", "run_id", F.col("run_date").cast("date").alias("run_date"),
+                       posted_date("posted_time").alias("_posted"), F.concat(own, missing_fields(load)).alias("_own"))
+    sound = F.size("_own") == 0
+    repeated = slim.groupBy(F.col("job_id").alias("_k1"), F.col("_posted").alias("_k2"), F.col("run_id").alias("_k3")).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(F.when(sound, F.col("raw_id"))).alias("_first")
+    ).filter(F.col("_n") > 1)
+    same_key = F.col("job_id").eqNullSafe(F.col("_k1")) & F.col("_posted").eqNullSafe(F.col("_k2")) & F.col("run_id").eqNullSafe(F.col("_k3"))
+    duplicate = F.when(F.col("_n").isNotNull(), F.array(F.lit("duplicate"))).otherwise(F.array().cast("array<string>"))
+    return slim.join(repeated, same_key, "left").select(
+        "raw_id", "job_id", "run_id", "run_date", F.concat("_own", duplicate).alias("reasons"),
+        (sound & (F.col("_n").isNull() | (F.col("raw_id") == F.col("_first")))).alias("is_first"),
     )
 
 
 def quarantine_reasons(load: DataFrame) -> DataFrame:
-    """Every row that would fail staging, with all reasons in order:
-    'remote', missing fields, 'posted_time', 'duplicate'."""
-    flagged = _duplicate_flags(load)
-    reasons = F.array_compact(F.array(
-        F.when(F.col("remote_error"), F.lit("remote")),
-        *[F.when(F.col(c).isNull(), F.lit(c)) for c in REQUIRED_FIELDS],
-        F.when(posted_date("posted_time").isNull(), F.lit("posted_time")),
-        F.when(F.col("_dup"), F.lit("duplicate")),
-    ))
-    return flagged.select("raw_id", "job_id", "run_id", reasons.alias("reasons")).filter(
-        F.size("reasons") > 0
+    """Every row that would fail staging, with all its reasons (see :func:`row_reasons`)."""
+    return row_reasons(load).filter(F.size("reasons") > 0).select("raw_id", "job_id", "run_id", "reasons")
+
+
+def rejected_dates(load: DataFrame) -> DataFrame:
+    """Run dates with rows that would fail staging: ``run_date`` and the distinct ``reasons``."""
+    return _per_date(load).filter(F.size("reasons") > 0).select("run_date", "reasons")
+
+
+def _per_date(load: DataFrame) -> DataFrame:
+    # There are few different lists of reasons, so a date's set of them stays small.
+    reasons = F.array_sort(F.array_distinct(F.flatten(F.collect_set("reasons"))))
+    return row_reasons(load).groupBy("run_date").agg(F.count(F.lit(1)).alias("n_rows"), reasons.alias("reasons"))
+
+
+def stageable_windows(load: DataFrame) -> DataFrame:
+    """The run-date windows that can be staged, and the dates between them that can't.
+
+    A window with ``stageable`` true is a longest stretch of run dates without a rejected one;
+    dates without rows don't matter.  Each rejected date is a window of its own, with its reasons.
+    """
+    stageable = F.size("reasons") == 0
+    by_date = Window.orderBy("run_date")  # one row for each date
+    marked = _per_date(load).select(
+        "*", stageable.alias("stageable"), F.count_if(~stageable).over(by_date).alias("_rejected_so_far")
     )
+    return marked.groupBy("stageable", "_rejected_so_far").agg(
+        F.min("run_date").alias("start_date"), F.max("run_date").alias("end_date"),
+        F.count(F.lit(1)).alias("n_dates"), F.sum("n_rows").alias("n_rows"), F.first("reasons").alias("reasons"),
+    ).select("start_date", "end_date", "stageable", "n_dates", "n_rows", "reasons")

@@ -22,7 +22,7 @@ from jobmart.operators.ingest import files_of_day, raw_rows, unloaded_files
 from jobmart.operators.load import flatten_payload, in_window, number_load_rows, resolve_window
 from jobmart.operators.stage import quarantine_reasons, stage_rows
 from jobmart.session import materialize, use_utc
-from jobmart.sources.pages import day_file_problems
+from jobmart.sources.pages import day_file_problems, day_in_name
 from jobmart.sources.tables import append_table, read_table, replace_table
 
 # Problems shown in a failure message; the full list stays a DataFrame.
@@ -71,27 +71,29 @@ class Warehouse:
     def ingest_files(self, files: DataFrame, run_date=None, step: str = "raw_jobs") -> int:
         """Append the postings of ``files`` not yet loaded; return rows added."""
         self._check(step, day_file_problems(files))
+        return self.append_pages(files, run_date).count()
+
+    def append_pages(self, files: DataFrame, run_date=None) -> DataFrame:
+        """Append the postings of readable ``files`` whose pages aren't loaded yet; return them."""
         raw = self.table("raw_jobs")
-        dates = files.select(F.to_date(F.substring(F.regexp_extract("file_name", r"^jobs_(.{10})", 1), 1, 10),
-                                       "yyyy_MM_dd").alias("run_date")).distinct()
+        dates = files.select(day_in_name("file_name").alias("run_date")).distinct()
         touched = raw.join(F.broadcast(dates), "run_date", "left_semi") if run_date is None else \
             raw.filter(F.col("run_date") == F.lit(run_date))
-        todo = unloaded_files(files, touched)
-        rows = materialize(raw_rows(todo, raw, run_date, self.clock()))
-        n = rows.count()
-        if n:
+        rows = materialize(raw_rows(unloaded_files(files, touched), raw, run_date, self.clock()))
+        if not rows.isEmpty():
             append_table(rows, self.root, "raw_jobs")
-        return n
+        return rows
 
     def ingest_day(self, pages: DataFrame, day: dt.date) -> int:
         """ingest the day's landed files (names ``jobs_<day>_...``)."""
         return self.ingest_files(files_of_day(pages, day), day)
 
     # -- load and stage --------------------------------------------------
-    def load_window(self, start=None, end=None) -> int:
+    def load_window(self, start=None, end=None, without: tuple[dt.date, ...] = ()) -> int:
+        """Flatten the raw rows of a window, except for the run dates in ``without``."""
         start, end = resolve_window(start, end)
-        flat = flatten_payload(in_window(self.table("raw_jobs"), start, end))
-        flat = materialize(flat)
+        window = in_window(self.table("raw_jobs"), start, end).where(~F.col("run_date").isin(list(without)))
+        flat = materialize(flatten_payload(window))
         self._check("load_jobs", flat.filter("remote_error").select("raw_id", "run_id", "job_id", "remote_text"))
         rows = materialize(number_load_rows(flat, self.clock()))
         replace_table(rows, self.root, "load_jobs")
@@ -134,15 +136,17 @@ class Warehouse:
         replace_table(rows, self.root, "stage_fact_jobs")
         return rows.count()
 
-    def load_facts(self) -> int:
-        existing = self.table("fact_jobs")
-        rows = materialize(new_fact_rows(self.table("stage_fact_jobs"), existing, self.clock()))
+    def add_facts(self) -> DataFrame:
+        """Store the batch's new facts and return them; facts stored before aren't checked again."""
+        rows = materialize(new_fact_rows(self.table("stage_fact_jobs"), self.table("fact_jobs"), self.clock()))
         dims = [self.table(n) for n in ("dim_company", "dim_location", "dim_job_title", "dim_date")]
-        self._check("fact_jobs", fact_violations(rows.unionByName(existing), *dims))
-        n = rows.count()
-        if n:
+        self._check("fact_jobs", fact_violations(rows, *dims))
+        if not rows.isEmpty():
             append_table(rows, self.root, "fact_jobs")
-        return n
+        return rows
+
+    def load_facts(self) -> int:
+        return self.add_facts().count()
 
     # -- whole runs -------------------------------------------------------
     def refresh(self, pages: DataFrame, day: dt.date, start=None, end=None) -> DataFrame:
@@ -160,9 +164,12 @@ class Warehouse:
         rows = [(name, int(counts[name])) for name in REFRESH_TABLES]
         return self.spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
-    def seed(self, raw: DataFrame, company: DataFrame, location: DataFrame, title: DataFrame) -> None:
-        """Start a warehouse from existing raw rows and stored dimensions."""
+    def seed(self, raw: DataFrame, company: DataFrame, location: DataFrame, title: DataFrame,
+             fact: DataFrame | None = None) -> None:
+        """Start a warehouse from existing raw rows, stored dimensions and, if given, facts."""
         replace_table(raw, self.root, "raw_jobs")
         replace_table(company, self.root, "dim_company")
         replace_table(location, self.root, "dim_location")
         replace_table(title, self.root, "dim_job_title")
+        if fact is not None:
+            replace_table(fact, self.root, "fact_jobs")

@@ -8,6 +8,7 @@ of landed files or from a landing folder read with :func:`read_landing_folder`.
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,18 +23,25 @@ def read_landing_folder(spark: SparkSession, folder: str, day: dt.date | None =
     """Page files of a landing folder as ``(file_name, content, landed_at)``.
 
     With ``day`` only names starting ``jobs_<yyyy_MM_dd>_`` are listed, so the
-    scan never opens other days' files.  Not recursive.
+    scan never opens other days' files.  Not recursive.  Spark reads no row from an
+    empty file, so those are added from the listing, with empty content and without a
+    landing time.
     """
-    reader = spark.read.option("wholetext", True)
-    if day is not None:
-        reader = reader.option("pathGlobFilter", f"jobs_{day:%Y_%m_%d}_*")
-    return reader.text(folder).select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("value").alias("content"),
-        F.col("_metadata.file_modification_time").alias("landed_at"),
+    names = f"jobs_{day:%Y_%m_%d}_*" if day is not None else "jobs_*"
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", names).load(folder)
+    read = scan.withColumn("file_name", F.col("_metadata.file_name"))
+    listed = spark.createDataFrame([(unquote(path.rpartition("/")[2]),) for path in scan.inputFiles()], "file_name string")
+    empty = listed.join(read.select("file_name"), "file_name", "left_anti")
+    return read.select("file_name", F.decode("content", "UTF-8").alias("content"), F.col("modificationTime").alias("landed_at")).unionByName(
+        empty.select("file_name", F.lit("").alias("content"), F.lit(None).cast("timestamp").alias("landed_at"))
     )
 
 
+def day_in_name(file_name) -> Column:
+    """The date in a name that starts ``jobs_<yyyy_MM_dd>_``; NULL for other names."""
+    return F.try_to_date(F.nullif(F.regexp_extract(file_name, r"\Ajobs_([0-9]{4}_[0-9]{2}_[0-9]{2})_", 1), F.lit("")), "yyyy_MM_dd")
+
+
 def page_file_lineage(pages: DataFrame) -> DataFrame:
     """Run id, page and run date of every file named ``jobs_...``; others are not listed."""
     return pages.filter(F.col("file_name").startswith("jobs_")).select(

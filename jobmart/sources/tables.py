@@ -6,11 +6,13 @@ windows and the fact replay guard read only the days they touch.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.schemas import PARTITIONED_BY_RUN_DATE, TABLES
-from jobmart.sources.batches import read_batches, write_batch
+from jobmart.sources.batches import publish_version, read_batches, write_batch
 
 
 def table_path(root: str, name: str) -> str:
@@ -49,3 +51,12 @@ def append_table(df: DataFrame, root: str, name: str) -> None:
 def replace_table(df: DataFrame, root: str, name: str) -> None:
     """Replace a table's rows; readers see the old ones until all new ones are written."""
     write_batch(conform(df, name), table_path(root, name), replace=True, partition=_partition(name))
+
+
+def replace_together(tables: dict[str, DataFrame], root: str) -> None:
+    """Replace several tables; readers see the old rows of all of them, or the new ones."""
+    version = uuid.uuid4().hex
+    for name, df in tables.items():
+        write_batch(conform(df, name), table_path(root, name), replace=True, partition=_partition(name), version=version)
+    name, df = next(iter(tables.items()))
+    publish_version(df.sparkSession, table_path(root, name), version)
