@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobmart.operators import activity, dimensions, facts, history, monitoring, postings, quality
+from jobmart.operators import activity, dimensions, facts, history, market, monitoring, postings, quality
 from jobmart.operators.ingest import files_of_day, raw_rows, unloaded_files
 from jobmart.operators.listings import distinct_run_listings as _listings
 from jobmart.operators.load import flatten_payload, in_window, number_load_rows, resolve_window
@@ -167,7 +167,27 @@ def posting_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.posting_change_log(_listing_grain(spark, data_dir))
 
 
+def posting_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a posting is still listed after some days, per seniority level."""
+    return market.posting_survival(_listing_grain(spark, data_dir))
+
+
+def salary_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Low, median and high minimum pay per seniority level and city."""
+    return market.salary_benchmark(_listing_grain(spark, data_dir, keep_payload=True))
+
+
+def rising_description_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words in new postings that grew most since the month before."""
+    return market.rising_description_terms(_listing_grain(spark, data_dir, keep_payload=True))
+
+
 # ------------------------------------------------------------------ quality
+def fact_orphan_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys of stored facts that have no dimension row."""
+    return facts.orphan_keys(*(_read(spark, data_dir, n) for n in ("fact_jobs", "dim_company", "dim_location", "dim_job_title")))
+
+
 def company_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company spellings differing only in case or outer whitespace."""
     raw = _raw(spark, data_dir)
