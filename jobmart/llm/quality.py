@@ -123,9 +123,10 @@ def choose_cutoffs(good: DataFrame, risk: float = 0.03, error: float = 0.05) ->
 
     def strictest(group: pd.DataFrame) -> pd.DataFrame:
         rule, n = group["rule"].iloc[0], int(group["count"].sum())
-        best = []
-        for place, cutoff in enumerate(RULES[rule][1], 1):
-            rejected = int(group.loc[group["fails"] >= place, "count"].sum())
+        cutoffs, best = RULES[rule][1], []
+        for place, cutoff in enumerate(cutoffs):
+            # The loosest cutoff comes first; a text over it is over all others too.
+            rejected = int(group.loc[group["fails"] >= len(cutoffs) - place, "count"].sum())
             if binomial_tail(rejected, n, share) > level:
                 break
             best = [(group["stratum"].iloc[0], rule, cutoff, n, rejected)]

@@ -14,7 +14,7 @@ from jobmart.llm.chat import conversation_digests, format_turns, parse, render
 from jobmart.llm.decontaminate import find_benchmark_passages
 from jobmart.llm.licences import scan_licences
 from jobmart.llm.merges import PIECES, MergeTable, tokenizer_file
-from jobmart.llm.quality import apply_quality_rules, binomial_tail, measure
+from jobmart.llm.quality import MEASURES, RULES, apply_quality_rules, binomial_tail, choose_cutoffs, measure
 from jobmart.llm.token_counts import longest_prefix, prefix_token_counts, token_count
 from jobmart.llm.toxicity import Lexicon, score_toxicity
 
@@ -161,3 +161,14 @@ def test_cutoffs_reject_junk_and_spare_good_texts(spark, make_docs):
     kept = {r.doc_id: r.kept for r in apply_quality_rules(make_docs(texts), labels).collect()}
     assert not any(kept[i] for i in range(0, 3000, 5)) and not kept[3000] and not kept[3001]
     assert sum(not kept[i] for i in range(3000) if i % 5) <= 0.03 * 2400
+
+
+def test_strictest_safe_cutoff_is_chosen(spark):
+    cutoffs = RULES["symbols_per_word"][1]
+    assert cutoffs[-3:] == (0.05, 0.02, 0.01)
+    # Made-up texts of 100 words: a fifth is over the strictest cutoff only, five are over the next one too.
+    measures = dict.fromkeys(MEASURES, 0) | {"n_words": 100, "word_chars": 500, "n_lines": 1}
+    symbols = [2] * 1995 + [3] * 5 + [0] * 8000
+    good = spark.createDataFrame([("en", *(measures | {"n_symbols": n}).values()) for n in symbols], ["stratum", *MEASURES])
+    chosen = {r.rule: (r.cutoff, r.n_good, r.n_rejected) for r in choose_cutoffs(good).collect()}
+    assert chosen["symbols_per_word"] == (0.02, 10_000, 5)
