@@ -66,14 +66,16 @@ def _plain_number(text: Column) -> Column:
 
 def canonical_json(payload) -> Column:
     """Text that is equal for equal JSON values: key order, spacing and the spelling of
-    numbers don't matter.  A payload that repeats a key, or isn't JSON, keeps its key order."""
+    numbers don't matter.  An object that repeats a key keeps its key order, and text that
+    isn't JSON stays as it is."""
     p = _col(payload)
     # Sorted keys, no spacing, plain decimals; only what was read as a double still looks different.
     plain = F.to_json(F.try_parse_json(p))
     text = F.coalesce(plain, p)
     tokens = F.regexp_extract_all(text, F.lit(r'("[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9][0-9.eE+-]*|[^\s"]|")'), 1)
     by_value = F.array_join(F.transform(tokens, lambda t: F.when(t.rlike(r"\A-?[0-9]"), _plain_number(t)).otherwise(t)), "")
-    return F.when(plain.isNull() | plain.rlike(r"[0-9](\.0|E-?[0-9]+)([,}\]]|\z)"), by_value).otherwise(plain)
+    repeats_key = plain.isNull() & F.json_object_keys(p).isNotNull()
+    return F.when(repeats_key | plain.rlike(r"[0-9](\.0|E-?[0-9]+)([,}\]]|\z)"), by_value).otherwise(text)
 
 
 def posting_lists(payload) -> Column:

@@ -172,6 +172,11 @@ def posting_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.posting_survival(_listing_grain(spark, data_dir))
 
 
+def vacancy_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long vacancies stay open, followed across postings under new slugs."""
+    return market.vacancy_history(_listing_grain(spark, data_dir))
+
+
 def salary_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Low, median and high minimum pay per seniority level and city."""
     return market.salary_benchmark(_listing_grain(spark, data_dir, keep_payload=True))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobmart.functions.text import lower_text
+from jobmart.functions.text import lower_text, strip_ws
 from jobmart.operators.listings import first_row_per
 
 #: A posting has ended if it is missing from the newest runs for longer than this.
@@ -14,6 +14,7 @@ SECONDS_PER_HOUR, SECONDS_PER_DAY = 3600, 86400
 #: Percent of a group's postings that pay this much or less.
 PAY_LEVELS = {"low_pay": 10, "median_pay": 50, "high_pay": 90}
 TOP_TERMS = 20
+VACANCY_GAP_DAYS = 30
 
 
 def posting_survival(listings: DataFrame) -> DataFrame:
@@ -41,6 +42,35 @@ def posting_survival(listings: DataFrame) -> DataFrame:
     return ended.select("seniority_level", "day", "n_at_risk", "n_ended", stays.alias("still_listed"))
 
 
+def vacancy_history(listings: DataFrame, gap_days: int = VACANCY_GAP_DAYS) -> DataFrame:
+    """Vacancies, each followed across postings that replace one another under new slugs.
+
+    Postings offer the same job if company, title and location of their first listing are
+    equal but for case and outer whitespace.  One that starts more than ``gap_days`` after
+    all earlier ones have ended begins a new vacancy.  Takes the listing grain; listings
+    without a run time, and postings without one of the three texts, don't count.
+    """
+    job = ("company", "title", "location")
+    seen = listings.where("run_time is not null").select("job_id", "run_time", *job)
+    newest = F.lit(seen.agg(F.max("run_time")).first()[0]).cast("timestamp")
+    postings = seen.groupBy("job_id").agg(F.min(F.struct("run_time", *job)).alias("f"), F.max("run_time").alias("end")).select(
+        *(lower_text(strip_ws(f"f.{c}")).alias(c) for c in job), F.col("f.run_time").alias("start"), "end"
+    ).dropna(subset=list(job))
+    of_job = Window.partitionBy(*job)
+    by_start = of_job.orderBy("start", "end")
+    ended = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    # NULL for a job's first posting, which begins vacancy 0 as well.
+    begins = F.unix_seconds("start") - F.unix_seconds(ended) > gap_days * SECONDS_PER_DAY
+    numbered = postings.withColumn("begins", begins).withColumn("vacancy", F.count_if("begins").over(by_start))
+    return numbered.groupBy(*job, "vacancy").agg(
+        F.min("start").alias("first_seen"), F.max("end").alias("last_seen"), F.count(F.lit(1)).alias("n_postings")
+    ).select(
+        *job, "first_seen", "last_seen", "n_postings",
+        F.floor((F.unix_seconds("last_seen") - F.unix_seconds("first_seen")) / SECONDS_PER_DAY).cast("int").alias("days_open"),
+        (F.unix_seconds(newest) - F.unix_seconds("last_seen") <= ENDED_AFTER_HOURS * SECONDS_PER_HOUR).alias("still_open"),
+    )
+
+
 def _text_in(variant: str, key: str):
     """A JSON text; NULL if the key is missing or holds anything else."""
     value = F.try_variant_get(variant, f"$.{key}", "variant")

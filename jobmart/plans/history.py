@@ -7,9 +7,13 @@ postings out of the star schema.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobmart.operators.load import flatten_payload
+from jobmart.operators.monitoring import waiting_postings
 from jobmart.operators.stage import row_reasons, stage_rows
 from jobmart.plans.warehouse import Warehouse
 from jobmart.session import materialize
@@ -41,3 +45,27 @@ def load_history(wh: Warehouse) -> DataFrame:
     wh.load_dimensions()
     wh.build_stage_fact()
     return wh.add_facts()
+
+
+def reconcile_layers(wh: Warehouse, pages: DataFrame) -> DataFrame:
+    """Load the history, and say per run where every delivered posting has gone.
+
+    ``n_waiting`` counts postings in page files that aren't in the raw layer.  Each of the
+    ``n_raw`` raw rows is in one of the others: ``n_rejected`` by staging, ``n_repeated``
+    (another row of the same posting, date and run was kept), ``n_invalid`` without all
+    dimension keys, ``n_skipped`` since its posting and run have a fact already, or ``n_facts``.
+    """
+    added = load_history(wh)
+    raw = wh.table("raw_jobs")
+    only_repeated = F.array_size(F.array_remove("reasons", "duplicate")) == 0
+    per_run = [
+        waiting_postings(raw, pages),
+        raw.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_raw")),
+        rows_set_aside(wh).groupBy("run_id").agg(F.count_if(~only_repeated).alias("n_rejected"), F.count_if(only_repeated).alias("n_repeated")),
+        wh.table("stage_fact_jobs").groupBy("run_id").agg(F.count_if(~F.col("is_valid")).alias("n_invalid"), F.count_if("is_valid").alias("n_valid")),
+        added.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_facts")),
+    ]
+    # Each has one row for a run.
+    runs = reduce(lambda a, b: a.join(b, "run_id", "full"), per_run).fillna(0)
+    return runs.select("run_id", "n_waiting", "n_raw", "n_rejected", "n_repeated", "n_invalid",
+                       (F.col("n_valid") - F.col("n_facts")).alias("n_skipped"), "n_facts")

@@ -34,6 +34,8 @@ def test_numbers_stay_as_written(spark):
     (True, '{"a": -1.5e3}', '{"a":-1500}'),
     (True, '{"a": -0.0}', '{"a": 0e5}'),
     (True, '{"a": 1, "a": 2.0}', '{ "a":1 ,"a":2 }'),
+    (False, "no JSON", "noJSON"),
+    (False, '{"a": 1', '{"a":1'),
     (False, '{"a": "1e2"}', '{"a": "100"}'),
     (False, '{"a": "x"}', '{"a": "X"}'),
     (False, '{"a": 1e2}', '{"a": 1e3}'),

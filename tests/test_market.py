@@ -9,7 +9,7 @@ import re
 from collections import Counter, defaultdict
 
 from jobmart.operators.facts import orphan_keys
-from jobmart.operators.market import posting_survival, rising_description_terms, salary_benchmark
+from jobmart.operators.market import posting_survival, rising_description_terms, salary_benchmark, vacancy_history
 from jobmart.schemas import TABLES
 
 START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -52,6 +52,17 @@ def test_survival_may_reach_zero(spark):
     assert _rows(got) == [("mid", 0, 2, 1, 0.5), ("mid", 2, 1, 1, 0.0)]
 
 
+def test_vacancies_continue_under_new_slugs(spark):
+    at = lambda day: START + dt.timedelta(days=day)
+    seen = [(job, run, company, "Baker", "Ulm") for job, company, days in [
+        ("a", "Ada", (0, 10)), ("b", " ADA", (3, 4)), ("c", "ada", (40,)), ("d", "Ada", (70.1, 71)), ("e", "Bob", (99,)), ("f", None, (5,)),
+    ] for run in map(at, days)]
+    got = vacancy_history(spark.createDataFrame(seen, "job_id string, run_time timestamp, company string, title string, location string"))
+    assert _rows(got.selectExpr("company", "title", "location", "datediff(first_seen, '2024-01-01')", "n_postings", "days_open", "still_open")) == [
+        ("ada", "baker", "ulm", 0, 3, 40, False), ("ada", "baker", "ulm", 70, 1, 0, False), ("bob", "baker", "ulm", 99, 1, 0, True),
+    ]
+
+
 def test_salary_levels_are_offered_values(spark):
     pay = lambda **salary: json.dumps({"salary": salary})
     rows = [(i, f"j{i}", "r1", None, "mid", "ulm", pay(min=1000 + i, currency="EUR", period="year")) for i in range(30)]

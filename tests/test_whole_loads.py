@@ -11,9 +11,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from jobmart.operators import facts
 from jobmart.operators.load import flatten_payload
 from jobmart.operators.stage import stageable_windows
-from jobmart.plans import Warehouse, backfill, companies, history, landing
+from jobmart.plans import Warehouse, backfill, companies, history, landing, repair
 from jobmart.schemas import TABLES
 from jobmart.sources import tables
 
@@ -80,9 +81,36 @@ def test_history_adds_to_stored_facts(warehouse):
     assert history.load_history(warehouse).isEmpty() and warehouse.table("fact_jobs").count() == 8
 
 
+def test_every_row_is_accounted_for(spark, warehouse):
+    pages = spark.createDataFrame([("jobs_2024_01_01_060000_page_1", '{"data": [{}]}', NOW), ("jobs_2024_01_03_060000_page_1", '{"data": [{}, {}]}', NOW)], TABLES["job_pages"])
+    found = {r.run_id[8:10]: tuple(r)[1:] for r in history.reconcile_layers(warehouse, pages).collect()}
+    # Waiting, raw; rejected, repeated, invalid, skipped, facts.
+    assert found == {
+        "01": (0, 2, 0, 0, 0, 0, 2), "02": (0, 4, 1, 1, 0, 0, 2), "03": (2, 0, 0, 0, 0, 0, 0), "04": (0, 1, 0, 0, 0, 1, 0),
+        "05": (0, 2, 2, 0, 0, 0, 0), "07": (0, 1, 0, 0, 0, 0, 1), "08": (0, 2, 0, 0, 1, 0, 1),
+    }
+
+
+def test_repair_keeps_the_first_copy(spark, warehouse):
+    again = [(20, *RAW[0][1:2], RAW[0][2].replace(": ", " : "), *RAW[0][3:]), (21, *RAW[2][1:]), (22, None, None, 1, _day(9), "r", NOW), (23, None, None, 1, _day(9), "r", NOW)]
+    tables.append_table(spark.createDataFrame(again, TABLES["raw_jobs"]), warehouse.root, "raw_jobs")
+    found = repair.repair_raw_layer(warehouse)
+    assert sorted(tuple(r) for r in found.collect()) == [(_day(1), 3, 1, True), (_day(2), 5, 2, False), (_day(9), 2, 1, False)]
+    assert sorted(r.raw_id for r in warehouse.table("raw_jobs").collect()) == [1, 2, 3, 5, 6, 7, 8, 9, 10, 11, 12, 22]
+    assert repair.repair_raw_layer(warehouse).isEmpty()
+
+
+def test_cube_has_every_total(warehouse):
+    rows = [r.asDict() for r in facts.hiring_cube(*(warehouse.table(t) for t in ("fact_jobs", "dim_location", "dim_job_title"))).collect()]
+    total, = [r for r in rows if r["breakdown"] == ""]
+    assert (total["n_facts"], total["n_postings"], total["n_companies"]) == (2, 2, 1)
+    assert len({r["breakdown"] for r in rows}) == 16 and sum(r["n_facts"] for r in rows) == 32
+    assert {(r["is_remote"], r["n_facts"]) for r in rows if r["breakdown"] == "is_remote"} == {(None, 1), (True, 1)}
+
+
 def test_merged_companies(warehouse, monkeypatch):
     history.load_history(warehouse)
-    facts = sorted(map(tuple, warehouse.table("fact_jobs").drop("company_key").collect()), key=repr)
+    stored = sorted(map(tuple, warehouse.table("fact_jobs").drop("company_key").collect()), key=repr)
     write = tables.write_batch
 
     def stop(df, path, **options):
@@ -100,7 +128,7 @@ def test_merged_companies(warehouse, monkeypatch):
     assert found == [(10, "Ada", 3, "ADA", 3), (12, "ada", 3, "ADA", 0)]
     assert sorted(r.company_key for r in warehouse.table("dim_company").collect()) == [3, 9, 11]
     assert sorted(r.company_key for r in warehouse.table("fact_jobs").collect()) == [3, 3, 3, 3, 9, 9, 9, 11]
-    assert sorted(map(tuple, warehouse.table("fact_jobs").drop("company_key").collect()), key=repr) == facts
+    assert sorted(map(tuple, warehouse.table("fact_jobs").drop("company_key").collect()), key=repr) == stored
     assert companies.merge_company_members(warehouse).isEmpty()
 
 
