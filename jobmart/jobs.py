@@ -22,6 +22,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobmart.functions.parsing import epoch_seconds, posting_fields
 from jobmart.operators import activity, dimensions, facts, history, market, monitoring, postings, quality
 from jobmart.operators.ingest import files_of_day, raw_rows, unloaded_files
 from jobmart.operators.listings import distinct_run_listings as _listings
@@ -48,8 +49,8 @@ def _raw(spark, data_dir):
     return _read(spark, data_dir, "raw_jobs")
 
 
-def _listing_grain(spark, data_dir, keep_payload=False):
-    return _listings(_raw(spark, data_dir), keep_payload=keep_payload)
+def _listing_grain(spark, data_dir, **extras):
+    return _listings(_raw(spark, data_dir), extras)
 
 
 # ---------------------------------------------------------------- per raw row
@@ -121,7 +122,8 @@ def top_hiring_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def posting_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last sighting and listing delay per posting."""
-    return activity.posting_lifetime(_listing_grain(spark, data_dir, keep_payload=True))
+    created = epoch_seconds(posting_fields("payload")["created_at"])
+    return activity.posting_lifetime(_listing_grain(spark, data_dir, created_epoch=created))
 
 
 def run_over_run_churn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +133,7 @@ def run_over_run_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reposted_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings listed with more than one posted date."""
-    raw = _raw(spark, data_dir)
-    dated = raw.select("raw_id", "job_id", "run_id").join(postings.posted_dates(raw), "raw_id")
-    return activity.reposted_postings(dated)
+    return activity.reposted_postings(postings.posted_dates(_raw(spark, data_dir), keep=("job_id", "run_id")))
 
 
 def city_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,13 +148,12 @@ def company_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per month and payload tag or job type."""
-    return activity.tag_trends(_listing_grain(spark, data_dir, keep_payload=True))
+    return activity.tag_trends(_listing_grain(spark, data_dir, labels=activity.payload_labels()))
 
 
 def description_length_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag-free description length per experience level."""
-    descriptions = activity.first_listing_descriptions(_listing_grain(spark, data_dir, keep_payload=True))
-    return activity.description_length_by_level(descriptions)
+    return activity.description_length_by_level(_listing_grain(spark, data_dir, n_chars=F.char_length(activity.plain_description())))
 
 
 def listing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,12 +178,12 @@ def vacancy_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Low, median and high minimum pay per seniority level and city."""
-    return market.salary_benchmark(_listing_grain(spark, data_dir, keep_payload=True))
+    return market.salary_benchmark(_listing_grain(spark, data_dir, **market.offered_pay()))
 
 
 def rising_description_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words in new postings that grew most since the month before."""
-    return market.rising_description_terms(_listing_grain(spark, data_dir, keep_payload=True))
+    return market.rising_description_terms(_listing_grain(spark, data_dir, terms=market.description_terms()))
 
 
 # ------------------------------------------------------------------ quality
@@ -440,7 +439,7 @@ def approx_description_length_quantiles(spark: SparkSession, data_dir: str) -> D
     """Estimated median, p90 and p99 description length per experience level."""
     from jobmart.operators.sketches import approx_description_length_quantiles as estimate
 
-    return estimate(activity.first_listing_descriptions(_listing_grain(spark, data_dir, keep_payload=True)))
+    return estimate(_listing_grain(spark, data_dir, n_chars=F.char_length(activity.plain_description())))
 
 
 def heavy_hitter_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -487,13 +486,10 @@ def company_alias_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ models and insights
 def _titled_descriptions(spark, data_dir):
-    listings = _listing_grain(spark, data_dir, keep_payload=True)
-    first = activity.first_listing_descriptions(listings)
-    titles = listings.select("job_id", "title", "raw_id")
     from jobmart.operators.listings import first_row_per
 
-    titled = first_row_per(titles, ["job_id"]).drop("raw_id")
-    return first.join(titled, "job_id").select("job_id", "title", F.lower("description").alias("text"))
+    listings = _listing_grain(spark, data_dir, text=F.lower(activity.plain_description()))
+    return first_row_per(listings.select("job_id", "raw_id", "title", "text"), ["job_id"]).drop("raw_id")
 
 
 def seniority_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

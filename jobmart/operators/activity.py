@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.functions.calendar import CALENDAR_END, CALENDAR_START
@@ -78,7 +78,7 @@ def top_hiring_companies(listings: DataFrame, k: int = 20) -> DataFrame:
 def posting_lifetime(listings: DataFrame) -> DataFrame:
     """First and last sighting, runs listed and creation-to-listing delay per posting.
 
-    ``listings`` must carry ``created_epoch`` (``distinct_run_listings(keep_payload=True)``).
+    ``listings`` must carry ``created_epoch`` (epoch seconds).
     """
     agg = listings.groupBy("job_id").agg(
         F.min("run_time").alias("first_seen"),
@@ -157,37 +157,40 @@ def company_footprint(listings: DataFrame) -> DataFrame:
     )
 
 
+def payload_labels() -> Column:
+    """The payload's tags and job types as ``(kind, label)``."""
+    lists = posting_lists("payload")
+
+    def labelled(name: str, kind: str) -> Column:
+        given = F.coalesce(lists[name], F.array().cast("array<string>"))
+        return F.transform(given, lambda label: F.struct(F.lit(kind).alias("kind"), label.alias("label")))
+
+    return F.concat(labelled("tags", "tag"), labelled("job_types", "job_type"))
+
+
 def tag_trends(listings: DataFrame) -> DataFrame:
     """Distinct postings per month, list kind ('tag' or 'job_type') and label.
 
-    ``listings`` must carry ``payload``.
+    ``listings`` must carry ``labels`` (:func:`payload_labels`).
     """
-    lists = listings.select("job_id", _month().alias("month"), posting_lists("payload").alias("l"))
-    labels = lists.select(
-        "job_id", "month",
-        F.explode(F.array(
-            F.struct(F.lit("tag").alias("kind"), F.coalesce("l.tags", F.array().cast("array<string>")).alias("v")),
-            F.struct(F.lit("job_type").alias("kind"), F.coalesce("l.job_types", F.array().cast("array<string>")).alias("v")),
-        )).alias("k"),
-    ).select("job_id", "month", F.col("k.kind").alias("kind"), F.explode("k.v").alias("label"))
+    labels = listings.select("job_id", _month().alias("month"), F.inline("labels"))
     return labels.filter(F.col("label").isNotNull()).groupBy("month", "kind", "label").agg(
         F.countDistinct("job_id").alias("n_postings")
     )
 
 
-def first_listing_descriptions(listings_with_payload: DataFrame) -> DataFrame:
-    """One tag-free description per job_id, from its listing with the smallest raw_id."""
-    first = first_row_per(listings_with_payload.select("raw_id", "job_id", "payload", "experience_level"), ["job_id"])
-    return first.select(
-        "job_id", "experience_level",
-        strip_html(F.from_json("payload", "description string").getField("description")).alias("description"),
-    )
+def plain_description() -> Column:
+    """The payload's description without tags."""
+    return strip_html(F.from_json("payload", "description string").getField("description"))
+
 
+def description_length_by_level(listings: DataFrame) -> DataFrame:
+    """Tag-free description length (code points) per experience level.
 
-def description_length_by_level(descriptions: DataFrame) -> DataFrame:
-    """Tag-free description length (code points) per experience level."""
-    n = F.char_length("description").cast("long")
-    return descriptions.groupBy("experience_level").agg(
+    Each posting counts once, by its first loaded listing.  ``listings`` must carry ``n_chars``.
+    """
+    n = F.col("n_chars").cast("long")
+    return first_row_per(listings.select("job_id", "raw_id", "experience_level", "n_chars"), ["job_id"]).groupBy("experience_level").agg(
         F.count(F.lit(1)).alias("n_postings"),
         F.min(n).alias("min_chars"),
         F.max(n).alias("max_chars"),

@@ -7,7 +7,7 @@ re-delivered, a listing that shifted while being paged).  Analytics count each
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.functions.parsing import epoch_seconds, epoch_to_date, posting_fields, remote_flag, run_time_of
@@ -24,12 +24,12 @@ def first_row_per(df: DataFrame, keys: list[str], order: str = "raw_id") -> Data
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def distinct_run_listings(raw: DataFrame, keep_payload: bool = False) -> DataFrame:
+def distinct_run_listings(raw: DataFrame, extras: dict[str, Column] | None = None) -> DataFrame:
     """One row per (job_id, run_id) with job_id not NULL, cleaned and classified.
 
     Columns: raw_id, job_id, run_id, run_date, run_time, company, title,
     location, city, state, country, seniority_level, experience_level,
-    is_remote, posted_date (and payload, created_epoch with ``keep_payload``).
+    is_remote, posted_date, and ``extras``: columns by name, taken from ``payload``.
     """
     # Parsed before the first row is taken: Spark then sorts and shuffles only the
     # columns that a query goes on to use, not the payload.
@@ -49,6 +49,5 @@ def distinct_run_listings(raw: DataFrame, keep_payload: bool = False) -> DataFra
         flag.alias("is_remote"),
         epoch_to_date(secs).alias("posted_date"),
     ]
-    if keep_payload:
-        cols += ["payload", secs.alias("created_epoch")]
+    cols += [value.alias(name) for name, value in (extras or {}).items()]
     return first_row_per(p.select(*cols), ["job_id", "run_id"])

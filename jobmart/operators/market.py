@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.functions.text import lower_text, strip_ws
@@ -71,26 +71,31 @@ def vacancy_history(listings: DataFrame, gap_days: int = VACANCY_GAP_DAYS) -> Da
     )
 
 
-def _text_in(variant: str, key: str):
+def _text_in(variant: Column, key: str) -> Column:
     """A JSON text; NULL if the key is missing or holds anything else."""
     value = F.try_variant_get(variant, f"$.{key}", "variant")
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(variant, f"$.{key}", "string"))
 
 
+def offered_pay() -> dict[str, Column]:
+    """``pay, currency, period`` of the payload's salary.
+
+    A text in place of the number or the object is read as NULL.
+    """
+    pay = F.from_json("payload", "salary struct<min: double>").getField("salary").getField("min")
+    salary = F.try_parse_json(F.from_json("payload", "salary string").getField("salary"))
+    return {"pay": pay, "currency": _text_in(salary, "currency"), "period": _text_in(salary, "period")}
+
+
 def salary_benchmark(listings: DataFrame) -> DataFrame:
     """Minimum pay offered per seniority level and city: the values that 10, 50 and 90 % of postings don't exceed.
 
     Each posting counts once, by its first run.  Currencies and periods stay apart.  Takes
-    the listing grain with payloads.  Only counts per value are sorted, so a group may hold
+    the listing grain with :func:`offered_pay`.  Only counts per value are sorted, so a group may hold
     most of the postings.
     """
-    # A text in place of the number or the object is read as NULL.
-    offer = F.from_json("payload", "salary struct<min: double>").getField("salary").getField("min")
-    offers = listings.select("job_id", "run_id", "seniority_level", "city", offer.alias("pay"),
-                             F.try_parse_json(F.from_json("payload", "salary string").getField("salary")).alias("salary"))
-    offers = offers.select("job_id", "run_id", "seniority_level", "city", "pay",
-                           _text_in("salary", "currency").alias("currency"), _text_in("salary", "period").alias("period"))
     group = ["seniority_level", "city", "currency", "period"]
+    offers = listings.select("job_id", "run_id", *group, "pay")
     paid = first_row_per(offers, ["job_id"], "run_id").where((F.col("pay") > 0) & (F.col("pay") < float("inf")))
     values = paid.groupBy(*group, "pay").agg(F.count(F.lit(1)).alias("n"))
     by_group = Window.partitionBy(*group)
@@ -101,17 +106,22 @@ def salary_benchmark(listings: DataFrame) -> DataFrame:
     return ranked.groupBy(*group, "n_postings").agg(*levels)
 
 
+def description_terms() -> Column:
+    """The different terms of the payload's description: runs of letters, digits, ``+`` and
+    ``#`` with a letter in them, outside of tags, in lower case."""
+    text = F.regexp_replace(F.from_json("payload", "description string").getField("description"), "<[^>]*>", " ")
+    terms = F.filter(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{Nd}+#]+)"), 1), lambda t: t.rlike(r"\p{L}"))
+    return F.array_distinct(F.transform(terms, lower_text))
+
+
 def rising_description_terms(listings: DataFrame) -> DataFrame:
     """The terms per month whose share of new postings grew most since the month before.
 
-    A posting is new in the month of its first run.  A term is a run of letters, digits,
-    ``+`` and ``#`` with a letter in it, outside of tags, in lower case; it counts once per
-    posting.  Takes the listing grain with payloads.
+    A posting is new in the month of its first run, and a term counts once per posting.
+    Takes the listing grain with ``terms`` (:func:`description_terms`).
     """
-    text = F.regexp_replace(F.from_json("payload", "description string").getField("description"), "<[^>]*>", " ")
-    terms = F.filter(F.regexp_extract_all(text, F.lit(r"([\p{L}\p{Nd}+#]+)"), 1), lambda t: t.rlike(r"\p{L}"))
-    dated = listings.select("job_id", "run_id", F.trunc("run_date", "month").alias("month"), "payload")
-    new = first_row_per(dated, ["job_id"], "run_id").select("month", F.array_distinct(F.transform(terms, lower_text)).alias("terms"))
+    dated = listings.select("job_id", "run_id", F.trunc("run_date", "month").alias("month"), "terms")
+    new = first_row_per(dated, ["job_id"], "run_id").select("month", "terms")
     totals = new.groupBy("month").agg(F.count(F.lit(1)).alias("n_new"))  # one row for each month
     used = new.select("month", F.explode("terms").alias("term")).groupBy("month", "term").agg(F.count(F.lit(1)).alias("n_postings"))
     next_month = F.add_months("month", 1).alias("month")

@@ -59,11 +59,11 @@ def trimmed_company_names(raw: DataFrame) -> DataFrame:
     )
 
 
-def posted_dates(raw: DataFrame) -> DataFrame:
-    """raw_id, posted_time (text), posted_date, posted_date_key."""
+def posted_dates(raw: DataFrame, keep: tuple[str, ...] = ("raw_id",)) -> DataFrame:
+    """``keep``, posted_time (text), posted_date, posted_date_key."""
     secs = epoch_seconds("p.created_at")
     return with_fields(raw).select(
-        "raw_id", as_written("payload", "created_at", "p.created_at").alias("posted_time"),
+        *keep, as_written("payload", "created_at", "p.created_at").alias("posted_time"),
         epoch_to_date(secs).alias("posted_date"),
         date_key(epoch_to_date(secs)).alias("posted_date_key"),
     )

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobmart.operators.listings import first_row_per
+
 # log2 of the HLL sketch's bucket count: 2^14 buckets give about 0.8% standard
 # error; small cardinalities are kept as exact coupon lists.
 HLL_LG_K = 14
@@ -35,10 +37,13 @@ def approx_distinct_postings_per_day(raw: DataFrame) -> DataFrame:
     )
 
 
-def approx_description_length_quantiles(descriptions: DataFrame) -> DataFrame:
-    """Exact count and estimated p50, p90, p99 of tag-free description length per level."""
-    n = F.char_length("description").cast("long")
-    agg = descriptions.groupBy("experience_level").agg(
+def approx_description_length_quantiles(listings: DataFrame) -> DataFrame:
+    """Exact count and estimated p50, p90, p99 of tag-free description length per level.
+
+    Each posting counts once, by its first loaded listing.  ``listings`` must carry ``n_chars``.
+    """
+    n = F.col("n_chars").cast("long")
+    agg = first_row_per(listings.select("job_id", "raw_id", "experience_level", "n_chars"), ["job_id"]).groupBy("experience_level").agg(
         F.count(F.lit(1)).alias("n_postings"),
         F.percentile_approx(n, [0.5, 0.9, 0.99], PERCENTILE_ACCURACY).alias("q"),
     )

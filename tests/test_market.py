@@ -9,7 +9,9 @@ import re
 from collections import Counter, defaultdict
 
 from jobmart.operators.facts import orphan_keys
-from jobmart.operators.market import posting_survival, rising_description_terms, salary_benchmark, vacancy_history
+from jobmart.operators.market import (
+    description_terms, offered_pay, posting_survival, rising_description_terms, salary_benchmark, vacancy_history,
+)
 from jobmart.schemas import TABLES
 
 START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -71,7 +73,7 @@ def test_salary_levels_are_offered_values(spark):
         pay(min=5.5, currency=7), pay(min=6), pay(min="9000"), pay(min=0), pay(min=-1), pay(currency="EUR"), '{"salary": "100"}', "{}", "no JSON", None,
         json.dumps({"salary": pay(min=5)}), pay(min=8, currency="eur "), pay(min=True),
     ])]
-    assert _rows(salary_benchmark(spark.createDataFrame(rows, LISTING)).select(
+    assert _rows(salary_benchmark(spark.createDataFrame(rows, LISTING).withColumns(offered_pay())).select(
         "seniority_level", "city", "currency", "period", "n_postings", "low_pay", "median_pay", "high_pay")) == [
         ("mid", "ulm", "EUR", "year", 30, 1002.0, 1014.0, 1026.0),
         (None, "", "eur ", None, 1, 8.0, 8.0, 8.0),
@@ -95,7 +97,7 @@ def test_rising_terms(spark):
         n, before = len(texts[month]), len(texts[month - 1])
         grown = sorted((-(c * before - used[month - 1][t] * n), t) for t, c in used[month].items() if c * before > used[month - 1][t] * n)
         want += [(dt.date(2024, month, 1), k, t, used[month][t], used[month][t] / n, used[month - 1][t] / before) for k, (_, t) in enumerate(grown[:20], 1)]
-    assert want and _rows(rising_description_terms(spark.createDataFrame(rows, LISTING))) == sorted(want, key=repr)
+    assert want and _rows(rising_description_terms(spark.createDataFrame(rows, LISTING).withColumn("terms", description_terms()))) == sorted(want, key=repr)
 
 
 def test_orphan_keys(spark):

@@ -28,8 +28,9 @@ def test_run_date_window_reaches_the_scan(spark, sf001):
     assert "PushedFilters" in text and "run_date" in text.split("PushedFilters")[1][:300]
 
 
-def test_payload_is_not_shuffled_for_company_counts(spark, sf001):
-    for job in (jobs.top_hiring_companies, jobs.postings_per_company_week):
+def test_payload_is_not_shuffled_for_reports(spark, sf001):
+    for job in (jobs.top_hiring_companies, jobs.postings_per_company_week, jobs.tag_trends, jobs.description_length_by_level,
+                jobs.salary_benchmark, jobs.rising_description_terms, jobs.reposted_postings):
         text = spark._jvm.PythonSQLUtils.explainString(job(spark, sf001)._jdf.queryExecution(), "formatted")
         moved = re.findall(r"\) (?:Exchange|Sort)\nInput \[\d+\]: (.*)", text)
         assert moved and not any("payload" in columns for columns in moved)

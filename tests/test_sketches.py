@@ -21,10 +21,11 @@ def test_approx_distinct_within_bounds(spark, sf001):
 
 def test_quantile_ranks_within_one_percent(spark, sf001):
     from jobmart.operators import activity
+    from jobmart.operators.listings import first_row_per
 
-    descriptions = activity.first_listing_descriptions(jobs._listing_grain(spark, sf001, keep_payload=True))
+    listings = jobs._listing_grain(spark, sf001, n_chars=F.char_length(activity.plain_description()))
     lengths = {}
-    for r in descriptions.select("experience_level", F.char_length("description").alias("n")).collect():
+    for r in first_row_per(listings, ["job_id"]).select("experience_level", F.col("n_chars").alias("n")).collect():
         lengths.setdefault(r.experience_level, []).append(r.n)
     for r in jobs.approx_description_length_quantiles(spark, sf001).collect():
         values = sorted(lengths[r.experience_level])
