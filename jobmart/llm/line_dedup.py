@@ -69,7 +69,12 @@ def _signatures(lines: DataFrame) -> DataFrame:
     shingle signs the line.  Lines near a level's
     lower end are signed on the level below too, so similar lines share one.
     """
-    count = F.greatest(F.length("line") - (SHINGLE - 1), F.lit(1))
+    # Only a line with more different shingles than two samples is sampled, and a repeated phrase adds none.
+    long = F.length("line") >= 2 * SAMPLED
+    different = F.when(long, F.size(_shingle_set("units"))).otherwise(F.lit(1))
+    # Exploding one value keeps Spark from working the set out again for each use.
+    lines = lines.select("line_key", "line", F.encode("line", "UTF-16BE").alias("units")).select("line_key", "line", F.explode(F.array(different)).alias("n_shingles"))
+    count = F.col("n_shingles")
     level = F.floor(F.log2(F.greatest(count / SAMPLED, F.lit(1.0)))).cast("int")
     levels = F.when((level > 0) & (count < 1.3 * SAMPLED * F.pow(F.lit(2.0), level)), F.array(level, level - 1)).otherwise(F.array(level))
     skipped = F.transform(levels, lambda n: F.call_function("shiftleft", F.lit(1).cast("long"), n) - 1)

@@ -111,6 +111,15 @@ def test_near_copies_are_found_among_lines_with_a_common_passage(make_docs):
     assert got == {i: text if i < len(own) else "" for i, text in enumerate(texts)}
 
 
+def test_near_copies_of_repeated_phrases_are_found(make_docs):
+    # Made-up lines that say one phrase two hundred times; their near copies say it half as often.
+    rng = random.Random(12)
+    own = ["".join(rng.choices("abcdefghij ", k=50)) for _ in range(60)]
+    texts = [phrase * 200 for phrase in own] + [f"{phrase * 100}!" for phrase in own]
+    got = {r.doc_id: r.text for r in remove_repeated_lines(make_docs(texts)).collect()}
+    assert got == {i: text if i < len(own) else "" for i, text in enumerate(texts)}
+
+
 def test_lines_of_repeated_rows_and_missing_ids(make_docs):
     docs = make_docs(["same line", "same line", "same line"], [4, 4, None])
     got = remove_repeated_lines(docs)
