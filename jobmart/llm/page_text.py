@@ -22,8 +22,9 @@ from .arrow import map_rows
 
 #: Elements whose content is never text of the page.
 _HIDDEN = "script|style|template|noscript|svg|textarea|title|iframe|object|canvas|math"
+#: A tag that is never closed ends at the next one, so broken pages take no longer to read.
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|<[a-z][^>]*>", re.S | re.I
+    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/a-z][^<>]*+>?", re.S | re.I
 )
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
