@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobmart.operators.graph import connected_components
+from jobmart.session import scratch_path
 
 #: UTF-16 units of a shingle; shorter lines are one shingle.
 SHINGLE = 8
@@ -22,16 +23,18 @@ SHINGLE = 8
 SIMILAR = 0.8
 #: Signature: lines that reach SIMILAR share a band with a chance of 98.7 % or more.
 BANDS, ROWS = 6, 3
-#: Long lines are signed by a fraction of their shingles, this many to twice as many.
-SAMPLED = 64
 #: Rounds in which the lines of a band are compared with one shared partner, at
-#: most; they end as soon as comparing all lines of different groups costs no more.
+#: most; they end once so few pairs a line are left in different groups that comparing
+#: the sketches of all of them costs less than another round.
 PARTNER_ROUNDS = 4
-#: 64-bit words of a line's sketch, a power of two.
-SKETCH_WORDS = 8
+SKETCH_PAIRS = 32
+#: 64-bit words of a line's sketch, a power of two.  Sketches tell lines of up to a few thousand characters apart.
+SKETCH_WORDS = 32
 
 _random = random.Random(2024)
-_MASKS = [_random.getrandbits(63) for _ in range(BANDS * ROWS)]
+_MASKS = [_random.getrandbits(31) for _ in range(BANDS * ROWS)]
+#: Where the shingles of ``units``, a line in UTF-16, start.
+_STARTS = f"sequence(1, greatest(octet_length(units) - {2 * SHINGLE - 1}, 1), 2)"
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -52,58 +55,66 @@ def _text_key() -> Column:
     return F.xxhash64("text").alias("text_key")
 
 
-def _shingles(lines: DataFrame, *keys: str) -> DataFrame:
-    """``keys`` and the ``hash`` of every shingle of ``line``."""
-    starts = f"sequence(1, greatest(octet_length(units) - {2 * SHINGLE - 1}, 1), 2)"
+def _shingles(lines: DataFrame) -> DataFrame:
+    """``line_key`` and the 32-bit ``hash`` of every shingle of ``line``."""
     return (
-        lines.select(*keys, F.encode("line", "UTF-16BE").alias("units"))
-        .select(*keys, "units", F.explode(F.expr(starts)).alias("start"))
-        .select(*keys, F.expr(f"xxhash64(substring(units, start, {2 * SHINGLE}))").alias("hash"))
+        lines.select("line_key", F.encode("line", "UTF-16BE").alias("units"))
+        .select("line_key", "units", F.explode(F.expr(_STARTS)).alias("start"))
+        .select("line_key", F.expr(f"hash(substring(units, start, {2 * SHINGLE}))").alias("hash"))
     )
 
 
-def _signatures(lines: DataFrame) -> DataFrame:
-    """``line_key, level`` and one smallest hash per mask.
+def _bands(lines: DataFrame) -> DataFrame:
+    """``band, line_key`` for every band of every line's signature: the smallest hash per mask."""
+    smallest = [F.min(F.col("hash").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(_MASKS)]
+    bands = F.array(*(F.xxhash64(F.lit(band), *(f"m{band * ROWS + row}" for row in range(ROWS))) for band in range(BANDS)))
+    return _shingles(lines).groupBy("line_key").agg(*smallest).select(F.explode(bands).alias("band"), "line_key")
+
+
+def _sketches(texts: DataFrame) -> DataFrame:
+    """``line_key``, the number ``n`` of its shingles, and a sketch in which each shingle sets one bit."""
+    word = F.shiftright("hash", 6).bitwiseAND(F.lit(SKETCH_WORDS - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("hash").bitwiseAND(F.lit(63)))
+    words = [F.bit_or(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(f"s{i}") for i in range(SKETCH_WORDS)]
+    return _shingles(texts).groupBy("line_key").agg(F.count("*").alias("n"), *words)
+
 
-    A level is the bits that must be zero in a hash: with n bits, every 2^n-th
-    shingle signs the line.  Lines near a level's
-    lower end are signed on the level below too, so similar lines share one.
+def _may_be_similar(a: str, b: str) -> Column:
+    """False only for lines whose sketches rule similarity out.
+
+    Two sketches differ in no more bits than the lines in shingles, and a
+    similarity of 0.8 leaves a ninth of both sets' shingles on one side only.
     """
-    # Only a line with more different shingles than two samples is sampled, and a repeated phrase adds none.
-    long = F.length("line") >= 2 * SAMPLED
-    different = F.when(long, F.size(_shingle_set("units"))).otherwise(F.lit(1))
-    # Exploding one value keeps Spark from working the set out again for each use.
-    lines = lines.select("line_key", "line", F.encode("line", "UTF-16BE").alias("units")).select("line_key", "line", F.explode(F.array(different)).alias("n_shingles"))
-    count = F.col("n_shingles")
-    level = F.floor(F.log2(F.greatest(count / SAMPLED, F.lit(1.0)))).cast("int")
-    levels = F.when((level > 0) & (count < 1.3 * SAMPLED * F.pow(F.lit(2.0), level)), F.array(level, level - 1)).otherwise(F.array(level))
-    skipped = F.transform(levels, lambda n: F.call_function("shiftleft", F.lit(1).cast("long"), n) - 1)
-    shingles = _shingles(lines.select("line_key", "line", F.explode(skipped).alias("level")), "line_key", "level")
-    shingles = shingles.where("hash & level = 0")
-    smallest = [F.min(F.col("hash").bitwiseXOR(F.lit(mask))).alias(f"m{i}") for i, mask in enumerate(_MASKS)]
-    return shingles.groupBy("line_key", "level").agg(*smallest)
+    different = sum(F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(SKETCH_WORDS))
+    return 9 * different <= F.col(f"{a}.n") + F.col(f"{b}.n")
 
 
-def _bands(signatures: DataFrame) -> DataFrame:
-    """``band, line_key`` for every band of every signature."""
-    bands = F.array(*(
-        F.xxhash64(F.lit(band), "level", *(f"m{band * ROWS + row}" for row in range(ROWS))) for band in range(BANDS)
-    ))
-    return signatures.select(F.explode(bands).alias("band"), "line_key")
+def _pair(a: str, b: str) -> list[Column]:
+    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a table in the shared scratch folder, whose size Spark knows when it plans a join."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-def _similar_groups(members: DataFrame, lines: DataFrame) -> DataFrame:
-    """``node, component``: lines linked by similarity, found among the ``band, line_key`` of ``members``.
+
+def _similar_groups(lines: DataFrame) -> DataFrame:
+    """``node, component``: lines linked by similarity, found among those with a common band.
 
     The lines of a band are compared with a shared partner first, another one
     each round, which joins large groups at a few comparisons per line.  Then
     all lines of a band that are still in different groups are compared.
     """
+    members = _bands(lines)
     shared = members.groupBy("band").count().where("count > 1")
-    members = members.join(shared.select("band"), "band").checkpoint()
-    texts = lines.select("line_key", "line").join(members.select("line_key").distinct(), "line_key").dropDuplicates(["line_key"]).checkpoint()
+    members = _written(members.join(shared.select("band"), "band"), "line-bands")
+    keys = _written(members.select("line_key").distinct(), "line-keys")
+    texts = _written(lines.select("line_key", "line").join(keys, "line_key", "left_semi").dropDuplicates(["line_key"]), "lines")
+    sketches = _written(_sketches(texts), "line-sketches")
     groups = members.sparkSession.createDataFrame([], "node long, component long")
-    links = None
+    links = compared = None
     for turn in range(PARTNER_ROUNDS + 1):
         placed = members.select("band", "line_key").join(groups.withColumnRenamed("node", "line_key"), "line_key", "left").select(
             "band", "line_key", F.coalesce("component", "line_key").alias("line_group")
@@ -118,41 +129,38 @@ def _similar_groups(members: DataFrame, lines: DataFrame) -> DataFrame:
             F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("within")
         )
         rows, across = sizes.agg(F.sum("n"), F.sum(F.expr("(n * n - within) div 2"))).first()
-        last = turn == PARTNER_ROUNDS or across <= 2 * rows
-        pairs = _pairs_across(members, texts) if last else members.where("line_group != other.line_group").select(
-            F.least("line_key", "other.line_key").alias("a"), F.greatest("line_key", "other.line_key").alias("b")
-        )
-        found = _links(pairs.distinct().checkpoint(), texts)
-        links = (links.union(found) if links else found).checkpoint()
-        groups = connected_components(links).checkpoint()
+        last = turn == PARTNER_ROUNDS or (turn > 0 and across <= SKETCH_PAIRS * rows)
+        pairs = _pairs_across(members, sketches) if last else _pairs_with_partner(members, sketches)
+        if compared:
+            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+        pairs = pairs.checkpoint()
+        compared = compared.union(pairs) if compared else pairs
+        found = _links(pairs, texts).checkpoint()
+        if not found.isEmpty():
+            links = links.union(found) if links else found
+            groups = connected_components(links).checkpoint()
         if last:
             break
     return groups
 
 
-def _pairs_across(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of lines with a common band and different groups that may be similar.
-
-    Each shingle flips one bit of its line's sketch, so two sketches differ in no
-    more bits than the lines in shingles, and similar lines are never left out.
-    """
-    word = F.shiftright("hash", 6).bitwiseAND(F.lit(SKETCH_WORDS - 1))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("hash").bitwiseAND(F.lit(63)).cast("int"))
-    sketches = (
-        texts.join(members.select("line_key").distinct(), "line_key")
-        .select("line_key", F.encode("line", "UTF-16BE").alias("units"))
-        .select("line_key", F.explode(_shingle_set("units")).alias("hash"))
-        .groupBy("line_key")
-        .agg(F.count("*").alias("n"), *(F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0))).alias(f"s{i}") for i in range(SKETCH_WORDS)))
+def _pairs_with_partner(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of a line and its band's partner in another group that may be similar."""
+    pairs = members.where("line_group != other.line_group").select(*_pair("line_key", "other.line_key")).distinct()
+    return (
+        pairs.join(sketches.alias("x"), F.col("a") == F.col("x.line_key"))
+        .join(sketches.alias("y"), F.col("b") == F.col("y.line_key"))
+        .where(_may_be_similar("x", "y"))
+        .select("a", "b")
     )
+
+
+def _pairs_across(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of lines with a common band and different groups that may be similar."""
     sketched = members.select("band", "line_key", "line_group").join(sketches, "line_key").checkpoint()
-    a, b = sketched.alias("a"), sketched.alias("b")
-    different = sum(F.bit_count(F.col(f"a.s{i}").bitwiseXOR(F.col(f"b.s{i}"))) for i in range(SKETCH_WORDS))
-    # A similarity of 0.8 leaves a ninth of both sets' shingles on one side only.
-    close = (F.col("a.line_group") < F.col("b.line_group")) & (9 * different <= F.col("a.n") + F.col("b.n"))
-    return a.join(b, (F.col("a.band") == F.col("b.band")) & close).select(
-        F.least("a.line_key", "b.line_key").alias("a"), F.greatest("a.line_key", "b.line_key").alias("b")
-    )
+    x, y = sketched.alias("x"), sketched.alias("y")
+    close = (F.col("x.line_group") < F.col("y.line_group")) & _may_be_similar("x", "y")
+    return x.join(y, (F.col("x.band") == F.col("y.band")) & close).select(*_pair("x.line_key", "y.line_key")).distinct()
 
 
 def _links(candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -173,7 +181,7 @@ def _links(candidates: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _shingle_set(units: str) -> Column:
-    starts = f"sequence(1, greatest(octet_length({units}) - {2 * SHINGLE - 1}, 1), 2)"
+    starts = _STARTS.replace("units", units)
     return F.expr(f"array_distinct(transform({starts}, i -> xxhash64(substring({units}, i, {2 * SHINGLE}))))")
 
 
@@ -187,19 +195,25 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     count as one document, and rows without an id come after all others.
     """
     lines = _lines(docs)
-    groups = _similar_groups(_bands(_signatures(lines)), lines).select(F.col("node").alias("line_key"), F.col("component").alias("line_group"))
+    groups = _similar_groups(lines).select(F.col("node").alias("line_key"), F.col("component").alias("line_group"))
 
     # A line's place among all lines as one number, so that the smallest is found before the shuffle.
     place = (F.col("owner").cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("at")).alias("place")
-    placed = (
-        lines.select("owner", "text_key", "at", "line_key").join(groups, "line_key", "left")
-        .select("owner", "text_key", "at", F.coalesce("line_group", "line_key").alias("line_group"), place)
+    placed = lines.select("owner", "text_key", "at", "line_key", place)
+    # Groups are settled with one row per different line; only then does each occurrence meet its group's first place.
+    repeated = (
+        placed.groupBy("line_key").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+        .join(groups, "line_key", "left")
+        .where("n > 1 or line_group is not null")
+        .select("line_key", "first", F.coalesce("line_group", "line_key").alias("line_group"))
     )
-    first = placed.groupBy("line_group").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    removed = (
-        placed.join(first, "line_group").where("place > first")
+    first = repeated.groupBy("line_group").agg(F.min("first").alias("group_first"))
+    repeated = _written(repeated.join(first, "line_group").select("line_key", "group_first"), "repeated-lines")
+    removed = _written(
+        placed.join(repeated, "line_key").where("place > group_first")
         .groupBy(F.col("owner").alias("removed_owner"), F.col("text_key").alias("removed_key"))
-        .agg(F.collect_set("at").alias("removed_lines"))
+        .agg(F.collect_set("at").alias("removed_lines")),
+        "removed-lines",
     )
     rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains(removed["removed_lines"], at)), "\n")
     found = (removed["removed_owner"] == _owner()) & (removed["removed_key"] == _text_key())
