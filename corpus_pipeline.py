@@ -7,7 +7,7 @@ before it has kept, and ``data_dir`` with the tables ``labels`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobmart.llm.byte_pair import encode
@@ -23,36 +23,57 @@ from jobmart.session import scratch_path
 TOXIC = 0.7
 
 
+def _row_key() -> Column:
+    """Identifies a row by id and text, so missing or repeated ids don't mix documents up."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _by_row(docs: DataFrame) -> DataFrame:
+    """``doc_id, text`` with the row's key as its id."""
+    return docs.select(_row_key().alias("doc_id"), "text")
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id isn't in ``rejected``; those without an id stay."""
-    return docs.join(rejected.select("doc_id").where("doc_id is not null").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents whose row key isn't among the ids of ``rejected``."""
+    keys = rejected.select(F.col("doc_id").alias("_row")).distinct()
+    return docs.withColumn("_row", _row_key()).join(keys, "_row", "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that don't score as toxic."""
+    """Documents that don't score as toxic; a label counts for every row with its id."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    return _without(docs, score_toxicity(docs, labels).where(F.col("score") >= TOXIC))
+    labels = docs.select("doc_id", _row_key().alias("_row")).join(labels, "doc_id").select(F.col("_row").alias("doc_id"), "label")
+    return _without(docs, score_toxicity(_by_row(docs), labels).where(F.col("score") >= TOXIC))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with each line kept only where it first occurs; emptied ones go."""
-    cut = remove_repeated_lines(docs)
-    return cut.where(F.col("text").rlike(r"\S")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents with each line kept only where it first occurs.
+
+    Documents that lose all their lines go; those without any text before stay.
+    """
+    has_text = F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    cut = remove_repeated_lines(docs.withColumn("_had_text", has_text)).where(~F.col("_had_text") | has_text)
+    return cut.drop("_had_text").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest id of each group of similar ones.
 
-    Of rows with the same id one stays, and of rows without an id one per text.
+    Rows without an id come after all others, and of rows with the same id and
+    text one stays.  Texts without words are similar to none.
     """
-    kept = _without(docs, similar_texts(docs).where("component_id < doc_id"))
-    text_key = F.when(F.col("doc_id").isNull(), F.xxhash64("text"))
-    return kept.withColumn("_text_key", text_key).dropDuplicates(["doc_id", "_text_key"]).drop("_text_key")
+    groups = similar_texts(_by_row(docs)).select(F.col("doc_id").alias("_row"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = (
+        docs.select("doc_id", _row_key().alias("_row")).join(groups, "_row")
+        .groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    )
+    return docs.withColumn("_row", _row_key()).join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that don't consist of benchmark text to a twentieth or more."""
-    return _without(docs, find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark")).where(is_contaminated()))
+    return _without(docs, find_benchmark_passages(_by_row(docs), read_table(spark, data_dir, "benchmark")).where(is_contaminated()))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
