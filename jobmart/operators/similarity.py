@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from jobmart.functions.text import strip_html
 from jobmart.operators.listings import first_row_per
+from jobmart.session import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -36,16 +37,19 @@ def shingle_sets(docs: DataFrame, k: int = SHINGLE_WORDS) -> DataFrame:
     """
     words = F.filter(F.split(F.col("text"), r"[^\p{L}\p{N}]+"), lambda w: w != F.lit(""))
     with_words = docs.select("job_id", words.alias("w")).filter(F.size("w") >= k)
-    shingles = F.transform(
-        F.sequence(F.lit(1), F.size("w") - k + 1),
-        lambda i: F.xxhash64(F.array_join(F.slice(F.col("w"), i, k), " ")),
-    )
+
+    def hashes(w):
+        return F.transform(F.sequence(F.lit(1), F.size(w) - k + 1), lambda i: F.xxhash64(F.array_join(F.slice(w, i, k), " ")))
+
+    # As a lambda's argument the words are split once for a text, and not again for each of its shingles.
+    shingles = F.transform(F.array("w"), hashes)[0]
     return with_words.select("job_id", F.array_sort(F.array_distinct(shingles)).alias("shingles"))
 
 
 def _collapse_identical(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(members, representatives): identical sets share ``set_id``; one row per set."""
-    keyed = sets.withColumn("set_id", F.xxhash64(F.col("shingles")))
+    # Written once, since filters on set_id would work the sets out again.
+    keyed = materialize(sets).withColumn("set_id", F.xxhash64(F.col("shingles")))
     reps = keyed.groupBy("set_id").agg(
         F.first("shingles").alias("shingles"), F.count(F.lit(1)).alias("n_members")
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 import re
+import time
 
 from jobmart.operators.similarity import duplicate_clusters, near_duplicate_pairs
 
@@ -84,3 +85,12 @@ def test_pairs_at_the_threshold_are_never_missed(spark):
         docs += [(f"{pair}a", " ".join(words[:40])), (f"{pair}b", " ".join(words[:36] + words[40:]))]
     rows = duplicate_clusters(spark.createDataFrame(docs, "job_id string, text string")).collect()
     assert {r.job_id: r.cluster_id for r in rows} == {job: f"{job[:-1]}a" for job, _ in docs}
+
+
+def test_time_grows_with_the_length_of_a_text_only(spark):
+    # Made-up descriptions of 50,000 words; splitting one again for each of its shingles takes minutes.
+    text = " ".join(f"w{i}" for i in range(50_000))
+    docs = spark.createDataFrame([("a", text), ("b", text + " end")], "job_id string, text string")
+    start = time.monotonic()
+    assert {r.job_id: r.cluster_id for r in duplicate_clusters(docs).collect()} == {"a": "a", "b": "a"}
+    assert time.monotonic() - start < 60
