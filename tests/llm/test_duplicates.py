@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from jobmart.llm import substring_dedup
+from jobmart.llm import line_dedup, substring_dedup
 from jobmart.llm.line_dedup import remove_repeated_lines
 from jobmart.llm.ngram_join import class_keys, similar, similar_texts
 from jobmart.llm.substring_dedup import LENGTH, remove_repeats, repeated_strings
@@ -130,6 +130,15 @@ def test_near_copies_are_found_among_lines_with_a_common_passage(make_docs):
     assert got == {i: text if i < len(own) else "" for i, text in enumerate(texts)}
 
 
+def test_lines_with_little_in_common_share_few_bands(spark):
+    # Made-up lines: pairs that begin with the same 25 characters and differ in the other 60.
+    rng = random.Random(9)
+    phrases, *own = (["".join(rng.choices("abcdefghij ", k=k)) for _ in range(2000)] for k in (25, 60, 60))
+    lines = [(i, phrase + rest) for i, (phrase, rest) in enumerate(zip(phrases * 2, own[0] + own[1]))]
+    bands = line_dedup._bands(spark.createDataFrame(lines, "line_key long, line string"))
+    assert bands.groupBy("band").count().where("count > 1").count() < 20
+
+
 def test_near_copies_of_repeated_phrases_are_found(make_docs):
     # Made-up lines that say one phrase two hundred times; their near copies say it half as often.
     rng = random.Random(12)
