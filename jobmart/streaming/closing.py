@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from jobmart.functions.parsing import run_time_of
 from jobmart.functions.text import strip_ws
 from jobmart.sources.batches import read_batches, write_batch
-from jobmart.sources.pages import page_file_lineage, read_page_content
-from jobmart.streaming.landed import first_per_page, run_stream
+from jobmart.sources.pages import page_file_lineage
+from jobmart.streaming.landed import first_per_page, read_spread_pages, run_stream
 
 OPEN_FILES = ("run_id string, run_date date, page int, closes_at timestamp, "
               "postings array<struct<company: string, slug: string>>")
@@ -85,14 +85,16 @@ def count_batch(batch: DataFrame, batch_id: int, root: str, rule: WindowCounts)
         return
     now = max(newest, clock or newest)
     named = batch.join(page_file_lineage(batch.select("file_name")).where("not bad_name"), "file_name")
-    files = read_page_content(named).where("problem is null").withColumn("closes_at", rule.closes_at())
+    files = read_spread_pages(named).where("problem is null").withColumn("closes_at", rule.closes_at())
+    # Kept with the few values that count, so that the steps below don't parse each page again.
+    files = files.withColumn("postings", _postings()).drop("data").persist()
     late = F.coalesce(F.col("landed_at") > F.col("closes_at"), F.lit(True))
     if clock is not None:
         late = late | (F.col("closes_at") < F.lit(clock))
     before = read_batches(spark, f"{path}_open", OPEN_FILES, batch_id)
     fresh = first_per_page(files.where(~late)).join(before, ["run_id", "page"], "left_anti")
     columns = [c.split()[0] for c in OPEN_FILES.split(", ")[:4]]
-    files_open = before.unionByName(fresh.select(*columns, _postings().alias("postings"))).cache()
+    files_open = before.unionByName(fresh.select(*columns, "postings")).cache()
     closed = rule.count(files_open.where(F.col("closes_at") < F.lit(now)))
     if not closed.isEmpty():
         write_batch(closed, path, batch_id)
@@ -102,6 +104,7 @@ def count_batch(batch: DataFrame, batch_id: int, root: str, rule: WindowCounts)
     write_batch(files_open.where(F.col("closes_at") >= F.lit(now)), f"{path}_open", batch_id, replace=True)
     write_batch(spark.createDataFrame([(now,)], "landed_at timestamp"), f"{path}_clock", batch_id, replace=True)
     files_open.unpersist()
+    files.unpersist()
 
 
 def final_counts(spark: SparkSession, root: str, rule: WindowCounts) -> DataFrame:
