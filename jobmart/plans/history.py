@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from jobmart.operators.load import flatten_payload
 from jobmart.operators.monitoring import waiting_postings
-from jobmart.operators.stage import row_reasons, stage_rows
+from jobmart.operators.stage import own_reasons, stage_rows, with_duplicates
 from jobmart.plans.warehouse import Warehouse
 from jobmart.session import materialize
 from jobmart.sources.batches import read_batches, write_batch
@@ -37,10 +37,11 @@ def load_history(wh: Warehouse) -> DataFrame:
     complete, and a run after a stop, or after a finished load, adds nothing twice.
     """
     flat = flatten_payload(wh.table("raw_jobs"))
-    aside = materialize(row_reasons(flat).where("not is_first").select("raw_id", "job_id", "run_id", "reasons"))
+    own = materialize(own_reasons(flat))  # the payloads are parsed once for both sides of the join
+    aside = materialize(with_duplicates(own).where("not is_first").select("raw_id", "job_id", "run_id", "reasons"))
     write_batch(aside, table_path(wh.root, "history_set_aside"), replace=True)
-    # The rows set aside are few, so the texts of the others needn't be shuffled.
-    kept = flat.join(aside.select("raw_id"), "raw_id", "left_anti")
+    # Read from the table, whose size Spark knows: if few rows are set aside, the texts of the others aren't shuffled.
+    kept = flat.join(rows_set_aside(wh).select("raw_id"), "raw_id", "left_anti")
     replace_table(stage_rows(kept, wh.clock()), wh.root, "stage_jobs")
     wh.load_dimensions()
     wh.build_stage_fact()

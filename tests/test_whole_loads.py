@@ -81,6 +81,23 @@ def test_history_adds_to_stored_facts(warehouse):
     assert history.load_history(warehouse).isEmpty() and warehouse.table("fact_jobs").count() == 8
 
 
+def test_history_parses_each_payload_twice_at_most(spark, warehouse, monkeypatch):
+    n_parsed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_parsed.add(len(batch))
+            yield batch
+
+    def counted(raw):
+        flat = flatten_payload(raw)
+        return flat.mapInArrow(count, flat.schema)
+
+    monkeypatch.setattr(history, "flatten_payload", counted)
+    history.load_history(warehouse)
+    assert n_parsed.value == 2 * len(RAW)  # for the checks, and for the stage table
+
+
 def test_every_row_is_accounted_for(spark, warehouse):
     pages = spark.createDataFrame([("jobs_2024_01_01_060000_page_1", '{"data": [{}]}', NOW), ("jobs_2024_01_03_060000_page_1", '{"data": [{}, {}]}', NOW)], TABLES["job_pages"])
     found = {r.run_id[8:10]: tuple(r)[1:] for r in history.reconcile_layers(warehouse, pages).collect()}
